@@ -34,7 +34,6 @@ from tracklane.schemas import (
     LANDING_FILE,
     LINE_NO,
     STATE_COLUMNS,
-    STATE_DATA_COLUMNS,
     STATE_SCHEMA,
 )
 
@@ -208,21 +207,20 @@ def file_offers(clean: DataFrame) -> DataFrame:
     )
 
 
-def change_feed(
+def fold_changes(
     clean: DataFrame,
     initial: DataFrame,
-    files: DataFrame,
     block_micros: int = DAY_MICROS,
 ) -> DataFrame:
-    """Change rows of the fold: for each landing file, every shipment it
-    inserted or updated, with the row as it stood after that file.
+    """Change rows of folding the landing files of ``clean`` into
+    ``initial``: for each file, every shipment it inserted or updated, with
+    the row as it stood after that file.
 
-    ``files`` numbers the landing files (:func:`number_files`).  Returns
-    ``batch_id``, the state columns and ``change_type``.
+    Returns the state columns (``_last_updated`` is the file's landed_at),
+    ``landing_file`` and ``change_type``.
     """
-    offers = file_offers(clean)
     offers = prior_extreme(
-        offers,
+        file_offers(clean),
         key=KEY,
         order="_last_updated",
         value=EVENT_TIME,
@@ -244,7 +242,22 @@ def change_feed(
             F.lit(UPDATE),
         )
     )
-    changed = offers.withColumn("change_type", change).filter(F.col("change_type").isNotNull())
+    return (
+        offers.withColumn("change_type", change)
+        .filter(F.col("change_type").isNotNull())
+        .select(*STATE_COLUMNS, LANDING_FILE, "change_type")
+    )
+
+
+def change_feed(
+    clean: DataFrame,
+    initial: DataFrame,
+    files: DataFrame,
+    block_micros: int = DAY_MICROS,
+) -> DataFrame:
+    """:func:`fold_changes` tagged with each file's 1-based ``batch_id`` from
+    ``files`` (:func:`number_files`)."""
+    changed = fold_changes(clean, initial, block_micros)
     numbered = changed.join(files.select(LANDING_FILE, "batch_id"), LANDING_FILE)
     return numbered.select("batch_id", *STATE_COLUMNS, "change_type")
 
