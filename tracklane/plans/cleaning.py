@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tracklane.operators import audits
 from tracklane.operators import clean as clean_ops
-from tracklane.plans import common
+from tracklane.plans import common, sql
 from tracklane.schemas import EVENT_TIME, DEADLINE, KEY, LANDED_AT, LANDING_FILE, LINE_NO
 
 
@@ -90,3 +90,64 @@ def table_row_counts(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
         .unionByName(counted("state", state))
         .unionByName(counted("sla_monitor", report))
     )
+
+
+# Reference SQL (DuckDB) stating what each job returns, used by the tests.
+
+CLEAN_EVENTS_BATCH_SQL = f"WITH {sql.CLEAN_LOG_CTE} SELECT * FROM clean"
+
+REJECTED_EVENTS_SQL = f"""
+SELECT landing_file, line_no, event_id, shipment_id, event_timestamp,
+       CASE WHEN shipment_id IS NULL THEN 'missing_shipment_id'
+            WHEN event_id IS NULL THEN 'missing_event_id'
+            ELSE 'bad_event_timestamp' END AS reason
+FROM shipment_events
+WHERE shipment_id IS NULL OR event_id IS NULL OR {sql.parsed('event_timestamp')} IS NULL
+"""
+
+CLEAN_NULL_AUDIT_SQL = f"""WITH {sql.CLEAN_LOG_CTE}
+SELECT count(*) AS rows, count(*) FILTER (WHERE shipment_id IS NULL) AS null_shipment_ids,
+       count(*) FILTER (WHERE event_timestamp_parsed IS NULL) AS null_timestamps
+FROM clean"""
+
+UNKNOWN_STATUS_COUNT_SQL = f"""WITH {sql.CLEAN_LOG_CTE}
+SELECT count(*) FILTER (WHERE status = 'UNKNOWN') AS unknown_count FROM clean"""
+
+CLEAN_DUPLICATE_SHIPMENTS_SQL = f"""WITH {sql.CLEAN_LOG_CTE}
+SELECT shipment_id, count(*) AS count FROM clean GROUP BY shipment_id HAVING count(*) > 1"""
+
+REGION_COUNTS_SQL = "SELECT region, count(*) AS count FROM shipment_events GROUP BY region"
+
+STATUS_NORMALIZATION_COUNTS_SQL = f"""
+SELECT status AS raw_status, {sql.CLEAN_STATUS} AS clean_status, count(*) AS rows
+FROM shipment_events
+WHERE shipment_id IS NOT NULL AND event_id IS NOT NULL AND {sql.parsed('event_timestamp')} IS NOT NULL
+GROUP BY status"""
+
+PER_FILE_RECONCILIATION_SQL = f"""
+WITH flagged AS (
+    SELECT landing_file, landed_at, event_id, status,
+           shipment_id IS NOT NULL AND event_id IS NOT NULL AND {sql.parsed('event_timestamp')} IS NOT NULL AS kept,
+           event_id IS NOT NULL AND row_number() OVER (
+               PARTITION BY event_id ORDER BY landed_at, line_no) > 1 AS resent
+    FROM shipment_events
+)
+SELECT landing_file, max(landed_at) AS landed_at, count(*) AS raw_rows,
+       count(*) FILTER (WHERE kept) AS clean_rows, count(*) FILTER (WHERE NOT kept) AS rejected_rows,
+       count(*) FILTER (WHERE kept AND {sql.CLEAN_STATUS} = 'UNKNOWN') AS unknown_rows,
+       count(*) FILTER (WHERE resent) AS resent_rows
+FROM flagged GROUP BY landing_file"""
+
+RAW_PREVIEW_SQL = """
+SELECT shipment_id, status, event_timestamp, landing_file, line_no, landed_at
+FROM shipment_events ORDER BY landed_at, line_no LIMIT 5"""
+
+CLEAN_PREVIEW_SQL = f"""WITH {sql.CLEAN_LOG_CTE}
+SELECT shipment_id, status, event_timestamp_parsed, estimated_delivery_ts_parsed, landing_file, line_no
+FROM clean ORDER BY landed_at, line_no LIMIT 5"""
+
+TABLE_ROW_COUNTS_SQL = f"""WITH {sql.sla_report_cte()}
+SELECT 'raw' AS table_name, (SELECT count(*) FROM shipment_events) AS row_count
+UNION ALL SELECT 'clean', (SELECT count(*) FROM clean)
+UNION ALL SELECT 'state', (SELECT count(*) FROM state)
+UNION ALL SELECT 'sla_monitor', (SELECT count(*) FROM sla)"""

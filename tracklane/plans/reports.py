@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tracklane import session
 from tracklane.operators import audits, scorecard, sla
-from tracklane.plans import common
+from tracklane.plans import common, sql
 from tracklane.schemas import KEY
 
 
@@ -91,3 +91,41 @@ def pick_shipment_by_status(
 ) -> DataFrame:
     state = common.final_state(spark, folder)
     return audits.pick_one(audits.lookup(state, "status", status), KEY, seed)
+
+
+# Reference SQL (DuckDB) stating what each job returns, used by the tests.
+
+SLA_MONITOR_SQL = f"WITH {sql.sla_report_cte()} SELECT * FROM sla ORDER BY hours_until_sla"
+
+SLA_STATUS_COUNTS_SQL = f"""WITH {sql.sla_report_cte()}
+SELECT sla_status, count(*) AS shipment_count FROM sla GROUP BY sla_status"""
+
+CARRIER_RISK_COUNTS_SQL = f"""WITH {sql.sla_report_cte()}
+SELECT carrier_id, sla_status, count(*) AS count FROM sla GROUP BY carrier_id, sla_status ORDER BY count DESC"""
+
+EXPIRING_NEXT_HOUR_SQL = f"""WITH {sql.sla_report_cte()}
+SELECT * FROM sla WHERE hours_until_sla BETWEEN 0 AND 1 ORDER BY hours_until_sla"""
+
+ACTIVE_SHIPMENT_HOURS_SQL = f"""WITH {sql.sla_report_cte()}
+SELECT shipment_id, carrier_id, status, estimated_delivery_ts_parsed, hours_until_sla FROM report"""
+
+CARRIER_PERFORMANCE_SQL = f"""WITH {sql.CLEAN_LOG_CTE}
+SELECT date_trunc('week', event_timestamp_parsed) AS week, carrier_id, service_level,
+       count(*) FILTER (WHERE status = 'DELIVERED') AS delivered_count,
+       count(*) FILTER (WHERE status = 'FAILED_DELIVERY') AS failed_count,
+       count(*) AS total_completed,
+       round(count(*) FILTER (WHERE status = 'DELIVERED')::DOUBLE / count(*) * 100, 2) AS delivery_success_rate
+FROM clean WHERE status IN ('DELIVERED', 'FAILED_DELIVERY')
+GROUP BY ALL ORDER BY week, carrier_id"""
+
+STATUS_DISTRIBUTION_SQL = f"""WITH {sql.FINAL_STATE_CTE}
+SELECT status, count(*) AS count FROM state GROUP BY status ORDER BY count DESC"""
+
+STATE_DUPLICATE_KEYS_SQL = f"""WITH {sql.FINAL_STATE_CTE}
+SELECT shipment_id, count(*) AS count FROM state GROUP BY shipment_id HAVING count(*) > 1"""
+
+SHIPMENT_LOOKUP_SQL = f"""WITH {sql.FINAL_STATE_CTE}
+SELECT * FROM state WHERE shipment_id = 'e0000000cafe'"""
+
+SHIPMENTS_WITH_STATUS_SQL = f"""WITH {sql.FINAL_STATE_CTE}
+SELECT * FROM state WHERE status = 'CREATED'"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tracklane import session
 from tracklane.operators import state as state_ops
-from tracklane.plans import common
+from tracklane.plans import common, sql
 from tracklane.schemas import EVENT_TIME, KEY
 from tracklane.sources import tables
 
@@ -77,3 +77,39 @@ def state_table_validation(spark: SparkSession, folder: str) -> DataFrame:
         stored = state_ops.empty_state(spark)
     return state_ops.enforce_state_schema(stored)
 
+
+
+# Reference SQL (DuckDB) stating what each job returns, used by the tests.
+
+LATEST_EVENT_PER_SHIPMENT_SQL = f"""WITH {sql.CLEAN_LOG_CTE}
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY shipment_id
+        ORDER BY event_timestamp_parsed DESC, event_id DESC, landed_at DESC, line_no DESC) AS rn
+    FROM clean)
+WHERE rn = 1"""
+
+NEW_SHIPMENT_INSERTS_SQL = f"""WITH latest AS ({LATEST_EVENT_PER_SHIPMENT_SQL})
+SELECT shipment_id, carrier_id, status, service_level, origin_city, destination_city,
+       event_timestamp_parsed, estimated_delivery_ts_parsed, weight_kg, customer_id
+FROM latest WHERE shipment_id NOT IN (SELECT shipment_id FROM shipment_state)"""
+
+GUARDED_UPDATES_SQL = f"""WITH latest AS ({LATEST_EVENT_PER_SHIPMENT_SQL})
+SELECT t.shipment_id, t.status AS old_status, l.status AS new_status,
+       t.event_timestamp_parsed AS old_event_timestamp, l.event_timestamp_parsed AS new_event_timestamp
+FROM shipment_state t JOIN latest l ON l.shipment_id = t.shipment_id
+WHERE l.event_timestamp_parsed > t.event_timestamp_parsed"""
+
+UPSERT_BATCH_SQL = f"""WITH latest AS ({LATEST_EVENT_PER_SHIPMENT_SQL})
+SELECT l.shipment_id, l.carrier_id, l.status, l.service_level, l.origin_city, l.destination_city,
+       l.event_timestamp_parsed, l.estimated_delivery_ts_parsed, l.weight_kg, l.customer_id,
+       TIMESTAMPTZ '{DEFAULT_RUN_TIME}+00' AS _last_updated,
+       CASE WHEN t.shipment_id IS NULL THEN 'insert' ELSE 'update' END AS change_type
+FROM latest l LEFT JOIN shipment_state t ON t.shipment_id = l.shipment_id
+WHERE t.shipment_id IS NULL OR l.event_timestamp_parsed > t.event_timestamp_parsed
+UNION ALL
+SELECT t.*, 'unchanged' FROM shipment_state t LEFT JOIN latest l ON l.shipment_id = t.shipment_id
+WHERE l.shipment_id IS NULL OR t.event_timestamp_parsed IS NULL
+   OR NOT (l.event_timestamp_parsed > t.event_timestamp_parsed)"""
+
+STATE_TABLE_VALIDATION_SQL = "SELECT * FROM shipment_state"
