@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tracklane.schemas import (
-    TIME_FORMAT,
     TIME_PATTERN,
     UNKNOWN_STATUS,
     VALID_STATUSES,
@@ -17,16 +16,18 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_time(text: str | Column, fmt: str = TIME_FORMAT, pattern: str | None = TIME_PATTERN) -> Column:
+def parse_time(text: str | Column, fmt: str | None = None, pattern: str | None = TIME_PATTERN) -> Column:
     """Parse carrier time text as a UTC timestamp, NULL when it does not fit.
 
-    The text must match ``pattern`` exactly (by default: date, ``T``, time and
+    By default the text must match ``pattern`` exactly (date, ``T``, time and
     an optional six-digit fraction); a ``Z`` suffix, a space separator, a
-    shorter fraction or junk give NULL instead of failing the job.  Pass
-    ``pattern=None`` to accept whatever ``fmt`` parses.
+    shorter fraction or junk give NULL instead of failing the job.  Text that
+    matches is converted with Spark's built-in string-to-timestamp cast,
+    which also rejects impossible dates.  With ``fmt`` a datetime pattern is
+    used instead (still gated by ``pattern`` unless it is None).
     """
     c = _col(text)
-    parsed = F.try_to_timestamp(c, F.lit(fmt))
+    parsed = c.try_cast("timestamp") if fmt is None else F.try_to_timestamp(c, F.lit(fmt))
     if pattern is None:
         return parsed
     return F.when(c.rlike(pattern), parsed)

@@ -16,7 +16,6 @@ from tracklane.schemas import (
     DEADLINE_RAW,
     EVENT_TIME,
     EVENT_TIME_RAW,
-    TIME_FORMAT,
     TIME_PATTERN,
     UNKNOWN_STATUS,
 )
@@ -31,7 +30,7 @@ def _clock(processed_at: Column | None) -> Column:
 
 
 def rejection_reason(
-    fmt: str = TIME_FORMAT, pattern: str | None = TIME_PATTERN
+    fmt: str | None = None, pattern: str | None = TIME_PATTERN
 ) -> Column:
     """The first check a raw row fails, or NULL for a row cleaning keeps.
 
@@ -48,7 +47,7 @@ def rejection_reason(
 def clean_events(
     raw: DataFrame,
     processed_at: Column | None = None,
-    fmt: str = TIME_FORMAT,
+    fmt: str | None = None,
     pattern: str | None = TIME_PATTERN,
 ) -> DataFrame:
     """Clean raw events; works on batch and streaming DataFrames.
@@ -84,7 +83,7 @@ def clean_events(
 
 
 def rejected_events(
-    raw: DataFrame, fmt: str = TIME_FORMAT, pattern: str | None = TIME_PATTERN
+    raw: DataFrame, fmt: str | None = None, pattern: str | None = TIME_PATTERN
 ) -> DataFrame:
     """The raw rows cleaning drops, each with the first check it fails.
 

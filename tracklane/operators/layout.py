@@ -52,22 +52,9 @@ def _order_key(c: Column, dtype: str) -> Column:
     return c.cast("long")
 
 
-def _bucket(key: Column, bounds: Sequence[int]) -> Column:
-    """Index of ``key`` among sorted ``bounds`` (number of bounds <= key), as
-    a balanced tree of comparisons; NULL goes to bucket 0."""
-
-    def tree(lo: int, hi: int) -> Column:
-        # bucket index in [lo, hi]
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key >= F.lit(bounds[mid - 1]), tree(mid, hi)).otherwise(tree(lo, mid - 1))
-
-    return F.when(key.isNull(), F.lit(0)).otherwise(tree(0, len(bounds)))
-
-
 def _interleave(buckets: Sequence[Column], bits: int) -> Column:
-    """Z-order value: bit i of column j goes to bit i*len(buckets)+j."""
+    """Z-order value: bit i of the j-th of n bucket columns goes to bit
+    i*n + (n-1-j)."""
     n = len(buckets)
     z = F.lit(0).cast("long")
     for i in range(bits):
@@ -77,26 +64,34 @@ def _interleave(buckets: Sequence[Column], bits: int) -> Column:
     return z
 
 
-def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = _BUCKET_BITS, accuracy: int = 10_000) -> Column:
-    """A Z-order key over ``columns``.
+def with_zorder_key(
+    df: DataFrame, columns: Sequence[str], out: str = "_z", bits: int = _BUCKET_BITS, relative_error: float = 1e-3
+) -> DataFrame:
+    """Add a Z-order key over ``columns``.
 
-    Each column is mapped to an order-preserving long, then to one of
-    2**bits equal-frequency buckets whose boundaries come from one
-    ``percentile_approx`` pass (bounded memory, a fixed number of boundaries
-    reach the driver); the bucket bits are interleaved.
+    Each column becomes an order-preserving number, then one of 2**bits
+    equal-frequency buckets: the boundaries come from one distributed
+    approximate-quantile pass (bounded memory; only the boundaries reach the
+    driver) and rows are bucketed by a JVM-side binary search.  NULLs get
+    their own bucket.  The bucket bits are then interleaved.
     """
+    from pyspark.ml.feature import QuantileDiscretizer
+
     types = dict(df.dtypes)
-    keys = [_order_key(F.col(c), types[c]) for c in columns]
-    n_bounds = (1 << bits) - 1
-    fractions = [(i + 1) / (n_bounds + 1) for i in range(n_bounds)]
-    row = df.select(
-        *[F.percentile_approx(k, fractions, accuracy).alias(f"q{i}") for i, k in enumerate(keys)]
-    ).first()
-    buckets = []
-    for i, k in enumerate(keys):
-        bounds = sorted(set(row[f"q{i}"] or []))
-        buckets.append(_bucket(k, bounds) if bounds else F.lit(0))
-    return _interleave(buckets, bits)
+    keys = [f"_zk{i}" for i in range(len(columns))]
+    buckets = [f"_zb{i}" for i in range(len(columns))]
+    staged = df.select(
+        "*", *[_order_key(F.col(c), types[c]).cast("double").alias(k) for c, k in zip(columns, keys)]
+    )
+    discretizer = QuantileDiscretizer(
+        numBuckets=(1 << bits) - 1,
+        inputCols=keys,
+        outputCols=buckets,
+        relativeError=relative_error,
+        handleInvalid="keep",
+    )
+    bucketed = discretizer.fit(staged).transform(staged)
+    return bucketed.withColumn(out, _interleave([F.col(b) for b in buckets], bits)).drop(*keys, *buckets)
 
 
 def cluster(df: DataFrame, dst: str, columns: Sequence[str], n_files: int) -> None:
@@ -107,9 +102,8 @@ def cluster(df: DataFrame, dst: str, columns: Sequence[str], n_files: int) -> No
     writer a contiguous Z range; rows are sorted inside each file so row-group
     statistics are tight too.
     """
-    z = zorder_key(df, columns)
     (
-        df.withColumn("_z", z)
+        with_zorder_key(df, columns, "_z")
         .repartitionByRange(n_files, "_z")
         .sortWithinPartitions("_z", *columns)
         .drop("_z")

@@ -72,21 +72,34 @@ def latest_per_key(
     key: str | Sequence[str] = KEY,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order`` tuple.
+    """One row per ``key``: the row with the greatest ``order`` tuple,
+    carrying ``columns`` (default: all).
 
     A single aggregation (``max_by`` over a struct) with partial aggregation
     before the shuffle, so each map task sends at most one row per key even
-    when a key holds a large share of the input.
+    when a key holds a large share of the input.  Only the carried columns
+    and the order values are projected first, so the scan reads nothing else.
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = [c for c in (columns or df.columns) if c not in keys]
+    order_cols = [o.alias(f"_o{i}") for i, o in enumerate(order)]
+    staged = df.select(*keys, *cols, *order_cols)
     return (
-        df.groupBy(*keys)
-        .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_row"))
+        staged.groupBy(*keys)
+        .agg(
+            F.max_by(F.struct(*cols), F.struct(*[f"_o{i}" for i in range(len(order_cols))])).alias("_row")
+        )
         .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
     )
 
 
+def _fold_input(clean: DataFrame) -> DataFrame:
+    """The clean columns the fold needs: state data, lineage, order keys."""
+    return clean.select(
+        *[c for c in STATE_COLUMNS if c != "_last_updated"], "event_id", LANDING_FILE, LINE_NO, LANDED_AT
+    )
+
+
 def as_state_rows(df: DataFrame, last_updated: Column) -> DataFrame:
     """Project clean rows onto the 11 state columns with ``_last_updated``."""
     return df.select(*[c for c in STATE_COLUMNS if c != "_last_updated"], last_updated.alias("_last_updated"))
@@ -160,7 +173,9 @@ def fold_final_state(clean: DataFrame, initial: DataFrame) -> DataFrame:
     Equal to applying the files one by one in ``landed_at`` order; rows
     written by a file carry that file's ``landed_at`` as ``_last_updated``.
     """
-    best = latest_per_key(clean, fold_order())
+    best = latest_per_key(
+        _fold_input(clean), fold_order(), columns=[*STATE_COLUMNS[1:-1], LANDED_AT]
+    )
     source = as_state_rows(best, F.col(LANDED_AT))
     return conditional_upsert(initial.select(*STATE_COLUMNS), source).drop("change_type")
 
@@ -199,7 +214,9 @@ def number_files(raw: DataFrame, block_micros: int = DAY_MICROS) -> DataFrame:
 def file_offers(clean: DataFrame) -> DataFrame:
     """Each landing file's offer per shipment: its latest clean event,
     projected to state rows stamped with the file's ``landed_at``."""
-    best = latest_per_key(clean, in_file_order(), key=[KEY, LANDING_FILE])
+    best = latest_per_key(
+        _fold_input(clean), in_file_order(), key=[KEY, LANDING_FILE], columns=[*STATE_COLUMNS[1:-1], LANDED_AT]
+    )
     return best.select(
         *[c for c in STATE_COLUMNS if c != "_last_updated"],
         F.col(LANDED_AT).alias("_last_updated"),
@@ -219,8 +236,18 @@ def fold_changes(
     Returns the state columns (``_last_updated`` is the file's landed_at),
     ``landing_file`` and ``change_type``.
     """
+    return changes_from_offers(file_offers(clean), initial, block_micros)
+
+
+def changes_from_offers(
+    offers: DataFrame,
+    initial: DataFrame,
+    block_micros: int = DAY_MICROS,
+) -> DataFrame:
+    """:func:`fold_changes` from precomputed :func:`file_offers` (read more
+    than once, so callers may store them first)."""
     offers = prior_extreme(
-        file_offers(clean),
+        offers,
         key=KEY,
         order="_last_updated",
         value=EVENT_TIME,
@@ -257,7 +284,10 @@ def change_feed(
 ) -> DataFrame:
     """:func:`fold_changes` tagged with each file's 1-based ``batch_id`` from
     ``files`` (:func:`number_files`)."""
-    changed = fold_changes(clean, initial, block_micros)
+    return number_changes(fold_changes(clean, initial, block_micros), files)
+
+
+def number_changes(changed: DataFrame, files: DataFrame) -> DataFrame:
     numbered = changed.join(files.select(LANDING_FILE, "batch_id"), LANDING_FILE)
     return numbered.select("batch_id", *STATE_COLUMNS, "change_type")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tracklane.operators import clean as clean_ops
 from tracklane.operators import state as state_ops
 from tracklane.schemas import LANDED_AT, STATE_COLUMNS
+from tracklane import session
 from tracklane.sources import tables
 
 
@@ -37,11 +38,30 @@ def numbered_files(spark: SparkSession, folder: str) -> DataFrame:
     return state_ops.number_files(raw_events(spark, folder))
 
 
+def materialize(df: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint root and read it
+    back: the result is computed once however often later plans read it, and
+    its lineage is cut."""
+    path = session.scratch_dir(df.sparkSession, purpose)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def file_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landing file's latest clean event per shipment, stored."""
+    return materialize(state_ops.file_offers(clean_log(spark, folder)), "file_offers")
+
+
 def changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Change rows of the fold, one per (batch, shipment) written."""
-    return state_ops.change_feed(
-        clean_log(spark, folder), initial_state(spark, folder), numbered_files(spark, folder)
-    )
+    """The change table of the fold, one row per (batch, shipment) written,
+    stored with one partition per batch."""
+    changed = state_ops.changes_from_offers(file_offers(spark, folder), initial_state(spark, folder))
+    numbered = state_ops.number_changes(changed, numbered_files(spark, folder))
+    stored = materialize(numbered, "changes", partition_by="batch_id")
+    return stored.select("batch_id", *STATE_COLUMNS, "change_type")
 
 
 def latest_landing(spark: SparkSession, folder: str, table: str = "shipment_events") -> int:

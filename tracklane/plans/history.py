@@ -118,7 +118,7 @@ def late_events_ignored(spark: SparkSession, folder: str) -> DataFrame:
     event time).  Shipments first inserted by the event's own file are not
     listed."""
     clean = common.clean_log(spark, folder)
-    offers = state_ops.file_offers(clean)
+    offers = common.file_offers(spark, folder)
     prior = scan.prior_extreme(
         offers.select(KEY, LANDING_FILE, "_last_updated", EVENT_TIME),
         key=KEY,
@@ -154,7 +154,9 @@ def watermark_late_filter(spark: SparkSession, folder: str, delay_minutes: int =
     """Clean events a ``delay_minutes`` event-time watermark would drop when
     landing files are streamed one per micro-batch in landing order."""
     clean = common.clean_log(spark, folder)
-    per_file = clean.groupBy(LANDING_FILE, LANDED_AT).agg(F.max(EVENT_TIME).alias("_file_max"))
+    per_file = common.materialize(
+        clean.groupBy(LANDING_FILE, LANDED_AT).agg(F.max(EVENT_TIME).alias("_file_max")), "file_max"
+    )
     # Global (not per shipment) running max over files: one key, day blocks.
     marks = scan.prior_extreme(
         per_file.withColumn("_all", F.lit(0)),

@@ -11,9 +11,19 @@ from tracklane.operators import layout
 from tracklane.plans import common
 from tracklane.schemas import EVENT_TIME, KEY
 
+# Output files of a rewrite: enough to keep files near TARGET_FILE_BYTES, and
+# at least MIN_FILES so that clustering has ranges to narrow.
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+MIN_FILES = 8
 DEFAULT_FILES = 8
 
 
+def files_for(spark: SparkSession, path: str) -> int:
+    """Output file count for rewriting the table at ``path`` (metadata only)."""
+    size = layout.layout_profile(spark, path).first()["bytes"] or 0
+    return max(MIN_FILES, -(-size // TARGET_FILE_BYTES))
+
+
 def store_clean_log(spark: SparkSession, folder: str, dst: str | None = None) -> str:
     """Write the clean log of ``folder`` as a Parquet table; returns its path."""
     path = dst or session.scratch_dir(spark, "clean_log")
@@ -36,15 +46,15 @@ def compact_clean_events(
 
 
 def cluster_clean_events(
-    spark: SparkSession, folder: str, n_files: int = DEFAULT_FILES, source_path: str | None = None
+    spark: SparkSession, folder: str, n_files: int | None = None, source_path: str | None = None
 ) -> DataFrame:
     src = source_path or store_clean_log(spark, folder)
     dst = session.scratch_dir(spark, "clean_log_clustered")
-    layout.cluster(spark.read.parquet(src), dst, [KEY, EVENT_TIME], n_files)
+    layout.cluster(spark.read.parquet(src), dst, [KEY, EVENT_TIME], n_files or files_for(spark, src))
     return spark.read.parquet(dst)
 
 
-def cluster_current_state(spark: SparkSession, folder: str, n_files: int = DEFAULT_FILES) -> DataFrame:
+def cluster_current_state(spark: SparkSession, folder: str, n_files: int = MIN_FILES) -> DataFrame:
     dst = session.scratch_dir(spark, "state_clustered")
     layout.cluster(common.final_state(spark, folder), dst, [KEY, "status"], n_files)
     return spark.read.parquet(dst)

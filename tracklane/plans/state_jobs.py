@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tracklane import session
 from tracklane.operators import state as state_ops
 from tracklane.plans import common, sql
-from tracklane.schemas import EVENT_TIME, KEY
+from tracklane.schemas import EVENT_TIME, KEY, STATE_COLUMNS
 from tracklane.sources import tables
 
 DEFAULT_RUN_TIME = "2025-07-28 00:00:00"
@@ -22,7 +22,9 @@ def latest_event_per_shipment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _latest_as_state(spark: SparkSession, folder: str, last_updated) -> DataFrame:
-    latest = latest_event_per_shipment(spark, folder)
+    """Latest clean event per shipment, carrying only the state columns."""
+    clean = common.clean_log(spark, folder)
+    latest = state_ops.latest_per_key(clean, state_ops.one_batch_order(), columns=list(STATE_COLUMNS[1:-1]))
     return state_ops.as_state_rows(latest, last_updated)
 
 
@@ -52,9 +54,9 @@ def new_shipment_inserts(spark: SparkSession, folder: str) -> DataFrame:
 def guarded_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Stored shipments a one-batch upsert would replace (strictly newer
     clean event), with old and new status and event time."""
-    latest = latest_event_per_shipment(spark, folder).select(
-        KEY, F.col("status").alias("new_status"), F.col(EVENT_TIME).alias("new_event_timestamp")
-    )
+    latest = state_ops.latest_per_key(
+        common.clean_log(spark, folder), state_ops.one_batch_order(), columns=["status", EVENT_TIME]
+    ).select(KEY, F.col("status").alias("new_status"), F.col(EVENT_TIME).alias("new_event_timestamp"))
     stored = common.initial_state(spark, folder).select(
         KEY, F.col("status").alias("old_status"), F.col(EVENT_TIME).alias("old_event_timestamp")
     )

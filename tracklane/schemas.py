@@ -21,7 +21,6 @@ TERMINAL_STATUSES = ("DELIVERED", "FAILED_DELIVERY")
 
 # Text form of event times and deadlines: ISO date and time with an optional
 # six-digit fraction, no offset, read as UTC.
-TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{6})?\z"
 
 # Raw text columns that cleaning parses into timestamps, and the names of the
