@@ -182,3 +182,18 @@ def test_state_validation_rejects_duplicates(spark):
         df = df.withColumn(c, F.lit(None))
     with pytest.raises(Exception, match="duplicate"):
         state_ops.enforce_state_schema(df).collect()
+
+
+def test_single_shipment_lookups_equal_full_state(spark, case):
+    folder, _, _, snapshots, _ = case
+    final = snapshots[-1]
+    sample = sorted(final)[:3] + ["e0000000cafe", "no-such-shipment"]
+    for sid in sample:
+        got = [r.asDict() for r in reports.shipment_lookup(spark, folder, sid).collect()]
+        assert len(got) == (1 if sid in final else 0)
+        if got:
+            _same_state({sid: got[0]}, {sid: final[sid]})
+        at_v = [r.asDict() for r in history.shipment_at_version(spark, folder, 2, sid).collect()]
+        assert len(at_v) == (1 if sid in snapshots[2] else 0)
+        if at_v:
+            _same_state({sid: at_v[0]}, {sid: snapshots[2][sid]})

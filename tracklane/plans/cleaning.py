@@ -76,8 +76,9 @@ def table_row_counts(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
 
     raw = common.raw_events(spark, folder)
     clean = common.clean_log(spark, folder)
-    state = common.final_state(spark, folder)
-    report = reports.sla_report_frame(spark, folder, as_of)
+    # The folded state feeds two counts; store it once.
+    state = common.materialize(common.final_state(spark, folder), "final_state")
+    report = reports.sla_report(state, reports.clock(spark, folder, as_of))
 
     def counted(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("row_count")).select(

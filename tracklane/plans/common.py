@@ -8,10 +8,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklane import session
 from tracklane.operators import clean as clean_ops
 from tracklane.operators import state as state_ops
-from tracklane.schemas import LANDED_AT, STATE_COLUMNS
-from tracklane import session
+from tracklane.schemas import KEY, LANDED_AT, STATE_COLUMNS
 from tracklane.sources import tables
 
 
@@ -19,19 +19,29 @@ def raw_events(spark: SparkSession, folder: str) -> DataFrame:
     return tables.shipment_events(spark, folder)
 
 
-def clean_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean log of the folder's raw events (cleaned in one batch)."""
-    return clean_ops.clean_events(raw_events(spark, folder))
+def _only(df: DataFrame, shipment_id: str | None) -> DataFrame:
+    # An exact-text key filter; Parquet row-group statistics skip the rest.
+    return df if shipment_id is None else df.filter(F.col(KEY) == F.lit(shipment_id))
+
+
+def clean_log(spark: SparkSession, folder: str, shipment_id: str | None = None) -> DataFrame:
+    """The clean log of the folder's raw events (cleaned in one batch),
+    optionally of one shipment only."""
+    return clean_ops.clean_events(_only(raw_events(spark, folder), shipment_id))
 
 
-def initial_state(spark: SparkSession, folder: str) -> DataFrame:
+def initial_state(spark: SparkSession, folder: str, shipment_id: str | None = None) -> DataFrame:
     """The stored starting state, on the fixed state schema."""
-    return tables.shipment_state(spark, folder).select(*STATE_COLUMNS)
+    return _only(tables.shipment_state(spark, folder), shipment_id).select(*STATE_COLUMNS)
 
 
-def final_state(spark: SparkSession, folder: str) -> DataFrame:
-    """State after folding every landing file into the stored state."""
-    return state_ops.fold_final_state(clean_log(spark, folder), initial_state(spark, folder))
+def final_state(spark: SparkSession, folder: str, shipment_id: str | None = None) -> DataFrame:
+    """State after folding every landing file into the stored state
+    (optionally for one shipment: the fold is per shipment, so filtering the
+    inputs first gives the same row and reads only that shipment)."""
+    return state_ops.fold_final_state(
+        clean_log(spark, folder, shipment_id), initial_state(spark, folder, shipment_id)
+    )
 
 
 def numbered_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,23 +52,29 @@ def materialize(df: DataFrame, purpose: str, partition_by: str | None = None) ->
     """Write ``df`` as a Parquet table under the checkpoint root and read it
     back: the result is computed once however often later plans read it, and
     its lineage is cut."""
-    path = session.scratch_dir(df.sparkSession, purpose)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return session.write_read_back(df, session.scratch_dir(df.sparkSession, purpose), partition_by=partition_by)
 
 
-def file_offers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each landing file's latest clean event per shipment, stored."""
-    return materialize(state_ops.file_offers(clean_log(spark, folder)), "file_offers")
+def file_offers(
+    spark: SparkSession, folder: str, shipment_id: str | None = None, keys: DataFrame | None = None
+) -> DataFrame:
+    """Each landing file's latest clean event per shipment, stored;
+    optionally only for one shipment or for the shipments in ``keys``."""
+    clean = clean_log(spark, folder, shipment_id)
+    if keys is not None:
+        clean = clean.join(keys.select(KEY).distinct(), KEY, "left_semi")
+    return materialize(state_ops.file_offers(clean), "file_offers")
 
 
-def changes(spark: SparkSession, folder: str) -> DataFrame:
+def changes(
+    spark: SparkSession, folder: str, shipment_id: str | None = None, keys: DataFrame | None = None
+) -> DataFrame:
     """The change table of the fold, one row per (batch, shipment) written,
-    stored with one partition per batch."""
-    changed = state_ops.changes_from_offers(file_offers(spark, folder), initial_state(spark, folder))
+    stored with one partition per batch.  With ``shipment_id`` or ``keys``
+    only those shipments' changes are computed (batch numbers still count
+    every landing file)."""
+    offers = file_offers(spark, folder, shipment_id, keys)
+    changed = state_ops.changes_from_offers(offers, initial_state(spark, folder, shipment_id))
     numbered = state_ops.number_changes(changed, numbered_files(spark, folder))
     stored = materialize(numbered, "changes", partition_by="batch_id")
     return stored.select("batch_id", *STATE_COLUMNS, "change_type")

@@ -55,13 +55,25 @@ def state_at_time(spark: SparkSession, folder: str, t=DEFAULT_TIME) -> DataFrame
 def shipment_at_version(
     spark: SparkSession, folder: str, n: int = DEFAULT_VERSION, shipment_id: str = DEFAULT_SHIPMENT
 ) -> DataFrame:
-    return state_at_version(spark, folder, n).filter(F.col(KEY) == F.lit(shipment_id))
+    """One shipment's row of :func:`state_at_version`; only its events are
+    folded."""
+    return state_ops.state_from_changes(
+        common.changes(spark, folder, shipment_id),
+        common.initial_state(spark, folder, shipment_id),
+        F.col("batch_id") <= F.lit(n),
+    ).filter(F.col(KEY) == F.lit(shipment_id))
 
 
 def shipment_at_time(
     spark: SparkSession, folder: str, t=DEFAULT_TIME, shipment_id: str = DEFAULT_SHIPMENT
 ) -> DataFrame:
-    return state_at_time(spark, folder, t).filter(F.col(KEY) == F.lit(shipment_id))
+    """One shipment's row of :func:`state_at_time`; only its events are
+    folded."""
+    return state_ops.state_from_changes(
+        common.changes(spark, folder, shipment_id),
+        common.initial_state(spark, folder, shipment_id),
+        F.col("_last_updated") <= common.as_literal(t),
+    ).filter(F.col(KEY) == F.lit(shipment_id))
 
 
 def restore_state(
@@ -70,17 +82,17 @@ def restore_state(
     """Write the state after batch ``n`` to a new table that later batches
     can continue from; the source tables are left untouched."""
     path = dst or session.scratch_dir(spark, "restored_state")
-    state_at_version(spark, folder, n).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return session.write_read_back(state_at_version(spark, folder, n), path)
 
 
 def dispute_state_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each dispute answered with the state of its shipment as known at the
     disputed time (exact-text key match)."""
     disputes = tables.disputes(spark, folder).select("dispute_id", KEY, "as_of")
+    asked = disputes.filter(F.col(KEY).isNotNull() & F.col("as_of").isNotNull())
     found = state_ops.state_lookup_as_of(
         disputes,
-        common.changes(spark, folder),
+        common.changes(spark, folder, keys=asked),
         common.initial_state(spark, folder),
         probe_key=KEY,
         probe_time="as_of",
@@ -131,20 +143,25 @@ def late_events_ignored(spark: SparkSession, folder: str) -> DataFrame:
         KEY, F.col(EVENT_TIME).alias("_init_time"), F.lit(True).alias("_has_init")
     )
     has_init = F.col("_has_init").isNotNull()
-    stored_exists = has_init | F.col("_prior_max").isNotNull()
-    stored_time = F.when(has_init & F.col("_init_time").isNull(), F.lit(None)).otherwise(
-        F.greatest("_init_time", "_prior_max")
+    # What each file found stored for each of its shipments: one row per
+    # (shipment, file), so the join with the clean rows below is keyed by
+    # both and a hot shipment spreads over its files.
+    stored = (
+        prior.join(init, KEY, "left")
+        .filter(has_init | F.col("_prior_max").isNotNull())
+        .select(
+            KEY,
+            LANDING_FILE,
+            F.when(has_init & F.col("_init_time").isNull(), F.lit(None))
+            .otherwise(F.greatest("_init_time", "_prior_max"))
+            .alias("stored_event_timestamp"),
+        )
     )
     return (
-        clean.join(prior, [KEY, LANDING_FILE])
-        .join(init, KEY, "left")
-        .withColumn("stored_event_timestamp", stored_time)
+        clean.join(stored, [KEY, LANDING_FILE])
         .filter(
-            stored_exists
-            & (
-                F.col("stored_event_timestamp").isNull()
-                | (F.col(EVENT_TIME) <= F.col("stored_event_timestamp"))
-            )
+            F.col("stored_event_timestamp").isNull()
+            | (F.col(EVENT_TIME) <= F.col("stored_event_timestamp"))
         )
         .select(LANDING_FILE, LINE_NO, KEY, "event_id", "status", EVENT_TIME, "stored_event_timestamp")
     )

@@ -41,8 +41,9 @@ def compact_clean_events(
 ) -> DataFrame:
     src = source_path or store_clean_log(spark, folder)
     dst = session.scratch_dir(spark, "clean_log_compacted")
-    layout.compact(spark.read.parquet(src), dst, n_files)
-    return spark.read.parquet(dst)
+    source = spark.read.parquet(src)
+    layout.compact(source, dst, n_files)
+    return spark.read.schema(source.schema).parquet(dst)
 
 
 def cluster_clean_events(
@@ -50,11 +51,13 @@ def cluster_clean_events(
 ) -> DataFrame:
     src = source_path or store_clean_log(spark, folder)
     dst = session.scratch_dir(spark, "clean_log_clustered")
-    layout.cluster(spark.read.parquet(src), dst, [KEY, EVENT_TIME], n_files or files_for(spark, src))
-    return spark.read.parquet(dst)
+    source = spark.read.parquet(src)
+    layout.cluster(source, dst, [KEY, EVENT_TIME], n_files or files_for(spark, src))
+    return spark.read.schema(source.schema).parquet(dst)
 
 
 def cluster_current_state(spark: SparkSession, folder: str, n_files: int = MIN_FILES) -> DataFrame:
     dst = session.scratch_dir(spark, "state_clustered")
-    layout.cluster(common.final_state(spark, folder), dst, [KEY, "status"], n_files)
-    return spark.read.parquet(dst)
+    state = common.final_state(spark, folder)
+    layout.cluster(state, dst, [KEY, "status"], n_files)
+    return spark.read.schema(state.schema).parquet(dst)

@@ -61,10 +61,10 @@ class Workspace:
 def _write_reports(spark: SparkSession, ws: Workspace, as_of_micros: int) -> DataFrame:
     state = state_stream.current_state(spark, ws.state)
     report = sla.sla_report(state, as_of_literal(as_of_micros)).orderBy("hours_until_sla")
-    report.write.mode("overwrite").parquet(ws.sla_report)
+    stored = session.write_read_back(report, ws.sla_report, mode="overwrite")
     card = scorecard.carrier_scorecard(clean_stream.read_clean(spark, ws.clean)).orderBy("week", "carrier_id")
     card.write.mode("overwrite").parquet(ws.scorecard)
-    return spark.read.parquet(ws.sla_report)
+    return stored
 
 
 def as_of_literal(micros: int):

@@ -12,21 +12,25 @@ from tracklane.plans import common, sql
 from tracklane.schemas import KEY
 
 
-def _clock(spark: SparkSession, folder: str, as_of):
+def clock(spark: SparkSession, folder: str, as_of=None):
+    """The run clock: ``as_of``, or the latest landing time, resolved once."""
     return common.as_literal(common.latest_landing(spark, folder) if as_of is None else as_of)
 
 
+def sla_report(state: DataFrame, as_of) -> DataFrame:
+    return sla.sla_report(state, as_of)
+
+
 def sla_report_frame(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """The SLA report rows at ``as_of`` (default: latest landing time),
     without writing them."""
-    return sla.sla_report(common.final_state(spark, folder), _clock(spark, folder, as_of))
+    return sla.sla_report(common.final_state(spark, folder), clock(spark, folder, as_of))
 
 
 def write_replacing(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` (data and schema) and read it back, so
     callers work from the stored result rather than recomputing it."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return session.write_read_back(df, path, mode="overwrite")
 
 
 def sla_monitor(spark: SparkSession, folder: str, as_of=None, report_path: str | None = None) -> DataFrame:
@@ -59,7 +63,7 @@ def expiring_next_hour(spark: SparkSession, folder: str, as_of=None) -> DataFram
 
 
 def active_shipment_hours(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    return sla.active_hours(common.final_state(spark, folder), _clock(spark, folder, as_of))
+    return sla.active_hours(common.final_state(spark, folder), clock(spark, folder, as_of))
 
 
 def carrier_performance(spark: SparkSession, folder: str, scorecard_path: str | None = None) -> DataFrame:
@@ -79,7 +83,8 @@ def state_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shipment_lookup(spark: SparkSession, folder: str, shipment_id: str = "e0000000cafe") -> DataFrame:
-    return audits.lookup(common.final_state(spark, folder), KEY, shipment_id)
+    """The current state row of one shipment; only its events are read."""
+    return audits.lookup(common.final_state(spark, folder, shipment_id), KEY, shipment_id)
 
 
 def shipments_with_status(spark: SparkSession, folder: str, status: str = "CREATED") -> DataFrame:

@@ -39,8 +39,7 @@ def upsert_batch(
     source = _latest_as_state(spark, folder, common.as_literal(run_time))
     merged = state_ops.conditional_upsert(common.initial_state(spark, folder), source)
     path = state_path or session.scratch_dir(spark, "upsert_batch")
-    merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return session.write_read_back(merged, path)
 
 
 def new_shipment_inserts(spark: SparkSession, folder: str) -> DataFrame:

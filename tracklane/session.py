@@ -52,3 +52,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/tracklane/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def write_read_back(df, path: str, mode: str = "errorifexists", partition_by: str | None = None):
+    """Write ``df`` as Parquet at ``path`` and return the stored table.
+
+    The read uses ``df``'s schema, so an empty result (which writes no data
+    file) still reads back as an empty table.
+    """
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
