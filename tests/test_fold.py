@@ -197,3 +197,43 @@ def test_single_shipment_lookups_equal_full_state(spark, case):
         assert len(at_v) == (1 if sid in snapshots[2] else 0)
         if at_v:
             _same_state({sid: at_v[0]}, {sid: snapshots[2][sid]})
+
+
+def test_sla_breach_outcomes_match_plain_scan(spark, case):
+    from collections import Counter
+
+    from tracklane.plans import operations
+
+    folder, raw, initial, _, _ = case
+    cleaned = bf.clean(raw)
+    timeline = {}
+    for sid, r in initial.items():
+        if r["estimated_delivery_ts_parsed"] is not None and r["event_timestamp_parsed"] is not None:
+            timeline.setdefault(sid, []).append((r["event_timestamp_parsed"], 0, dt.datetime.min, -1, None, r["estimated_delivery_ts_parsed"]))
+    for r in cleaned:
+        timeline.setdefault(r["shipment_id"], []).append(
+            (r["event_timestamp_parsed"], 1, r["landed_at"], r["line_no"], r, r["estimated_delivery_ts_parsed"])
+        )
+    exp = Counter()
+    for rows in timeline.values():
+        known = None
+        for t, src, _, _, r, deadline in sorted(rows, key=lambda x: x[:4]):
+            if deadline is not None:
+                known = deadline
+            if src == 1 and r["status"] == "DELIVERED":
+                week = (t - dt.timedelta(days=t.weekday())).replace(hour=0, minute=0, second=0, microsecond=0)
+                k = (week, r["carrier_id"], r["service_level"])
+                exp[k + ("deliveries",)] += 1
+                if known is None:
+                    exp[k + ("no_deadline",)] += 1
+                elif t > known:
+                    exp[k + ("late",)] += 1
+                else:
+                    exp[k + ("on_time",)] += 1
+    got = Counter()
+    for r in operations.sla_breach_outcomes(spark, folder).collect():
+        k = (r["week"], r["carrier_id"], r["service_level"])
+        for c in ("deliveries", "no_deadline", "late", "on_time"):
+            if r[c]:
+                got[k + (c,)] = r[c]
+    assert got == exp

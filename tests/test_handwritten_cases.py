@@ -131,3 +131,13 @@ def test_status_rules(spark):
     texts = ["created", " Picked_Up ", "IN_TRANSIT\t", "lost", None, "", "Delivered"]
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(normalize_status("t")).collect()]
     assert got == ["CREATED", "PICKED_UP", "UNKNOWN", "UNKNOWN", "UNKNOWN", "UNKNOWN", "DELIVERED"]
+
+
+def test_report_table_is_replaced(spark, scratch):
+    from tracklane.plans.reports import write_replacing
+
+    path = scratch + "/report_replaced"
+    write_replacing(spark.createDataFrame([(1, "a"), (2, "b")], "x int, y string"), path)
+    second = write_replacing(spark.createDataFrame([(3,)], "z int"), path)
+    assert [tuple(r) for r in second.collect()] == [(3,)]
+    assert spark.read.parquet(path).columns == ["z"]

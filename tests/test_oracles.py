@@ -44,3 +44,19 @@ def test_job_matches_reference_sql(spark, name, folder):
     job, sql = CASES[name]
     path = data_dir(folder)
     assert_same_rows(job(spark, path), duck(path), sql)
+
+
+def test_added_reports(spark):
+    from tracklane.plans import operations
+
+    for folder in ("sf0.001", "odd"):
+        path = data_dir(folder)
+        con = duck(path)
+        assert_same_rows(operations.stale_active_shipments(spark, path), con, operations.STALE_ACTIVE_SHIPMENTS_SQL)
+        delay = operations.carrier_landing_delay(spark, path)
+        assert_same_rows(
+            delay.select("week", "carrier_id", "events", "landed_after_1h"), con,
+            operations.CARRIER_LANDING_DELAY_COUNTS_SQL,
+        )
+        for r in delay.collect():
+            assert r["p50_delay_min"] <= r["p90_delay_min"] <= r["p99_delay_min"]
