@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query as multisets of
+"""Compare a Spark result with a DuckDB query of the expected result, as multisets of
 rows, after normalising timestamps (to naive UTC), floats and structs."""
 
 from __future__ import annotations

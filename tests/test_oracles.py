@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, on the small and the odd tables."""
+"""Each job against its expected-result SQL, on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -40,7 +40,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_expected_sql(spark, name, folder):
     job, sql = CASES[name]
     path = data_dir(folder)
     assert_same_rows(job(spark, path), duck(path), sql)

@@ -93,7 +93,7 @@ def table_row_counts(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating what each job returns, used by the tests.
+# Expected-result SQL (DuckDB) stating what each job returns, used by the tests.
 
 CLEAN_EVENTS_BATCH_SQL = f"WITH {sql.CLEAN_LOG_CTE} SELECT * FROM clean"
 

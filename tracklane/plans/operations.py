@@ -127,7 +127,7 @@ def stale_active_shipments(
     )
 
 
-# Reference SQL (DuckDB) stating what the exact reports return, used by the tests.
+# Expected-result SQL (DuckDB) stating what the exact reports return, used by the tests.
 
 STALE_ACTIVE_SHIPMENTS_SQL = f"""WITH {sql.FINAL_STATE_CTE},
 quiet AS (

@@ -98,7 +98,7 @@ def pick_shipment_by_status(
     return audits.pick_one(audits.lookup(state, "status", status), KEY, seed)
 
 
-# Reference SQL (DuckDB) stating what each job returns, used by the tests.
+# Expected-result SQL (DuckDB) stating what each job returns, used by the tests.
 
 SLA_MONITOR_SQL = f"WITH {sql.sla_report_cte()} SELECT * FROM sla ORDER BY hours_until_sla"
 

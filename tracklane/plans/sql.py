@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) that the tests use to
+"""Shared pieces of the expected-result SQL (DuckDB dialect) that the tests use to
 check the jobs: the clean log and the folded state, written as plain SQL
 over the tables registered as views under their names."""
 

@@ -80,7 +80,7 @@ def state_table_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) stating what each job returns, used by the tests.
+# Expected-result SQL (DuckDB) stating what each job returns, used by the tests.
 
 LATEST_EVENT_PER_SHIPMENT_SQL = f"""WITH {sql.CLEAN_LOG_CTE}
 SELECT * EXCLUDE (rn) FROM (
