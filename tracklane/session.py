@@ -62,6 +62,8 @@ def write_read_back(df, path: str, mode: str = "errorifexists", partition_by: st
     """
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        # Gather each partition value into one task first: one file per
+        # value instead of one per value and task.
+        writer = df.repartition(partition_by).write.mode(mode).partitionBy(partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
