@@ -211,16 +211,48 @@ def number_files(raw: DataFrame, block_micros: int = DAY_MICROS) -> DataFrame:
     )
 
 
+# Lineage of the event behind a state row, kept where the fold needs to
+# break ties against a stored row (the change table of the state stream).
+SOURCE_EVENT = "_src_event_id"
+SOURCE_LINE = "_src_line_no"
+# Marks a stored row that no landing file wrote (the starting state).
+SEEDED = "_seeded"
+LINEAGE_COLUMNS = (SOURCE_EVENT, SOURCE_LINE, SEEDED)
+
+_NEVER_LANDED = 2**62
+
+
 def file_offers(clean: DataFrame) -> DataFrame:
     """Each landing file's offer per shipment: its latest clean event,
-    projected to state rows stamped with the file's ``landed_at``."""
+    projected to state rows stamped with the file's ``landed_at``, plus the
+    event's id and line (``_src_event_id``, ``_src_line_no``)."""
     best = latest_per_key(
-        _fold_input(clean), in_file_order(), key=[KEY, LANDING_FILE], columns=[*STATE_COLUMNS[1:-1], LANDED_AT]
+        _fold_input(clean),
+        in_file_order(),
+        key=[KEY, LANDING_FILE],
+        columns=[*STATE_COLUMNS[1:-1], LANDED_AT, "event_id", LINE_NO],
     )
     return best.select(
         *[c for c in STATE_COLUMNS if c != "_last_updated"],
         F.col(LANDED_AT).alias("_last_updated"),
         LANDING_FILE,
+        F.col("event_id").alias(SOURCE_EVENT),
+        F.col(LINE_NO).alias(SOURCE_LINE),
+    )
+
+
+def fold_key(seeded: Column | None = None) -> Column:
+    """A row's rank in the fold, as one comparable struct: event time, then
+    earlier landing, then event id, then line.  A seeded row (no landing
+    file wrote it) ranks above every offer with the same event time."""
+    landed = -F.unix_micros("_last_updated")
+    if seeded is not None:
+        landed = F.when(seeded, F.lit(_NEVER_LANDED)).otherwise(landed)
+    return F.struct(
+        F.col(EVENT_TIME).alias("t"),
+        landed.alias("l"),
+        F.col(SOURCE_EVENT).alias("e"),
+        F.col(SOURCE_LINE).alias("n"),
     )
 
 
@@ -234,7 +266,7 @@ def fold_changes(
     the row as it stood after that file.
 
     Returns the state columns (``_last_updated`` is the file's landed_at),
-    ``landing_file`` and ``change_type``.
+    ``landing_file``, ``change_type`` and the lineage columns.
     """
     return changes_from_offers(file_offers(clean), initial, block_micros)
 
@@ -245,34 +277,51 @@ def changes_from_offers(
     block_micros: int = DAY_MICROS,
 ) -> DataFrame:
     """:func:`fold_changes` from precomputed :func:`file_offers` (read more
-    than once, so callers may store them first)."""
+    than once, so callers may store them first).
+
+    An offer changes the state when it ranks above everything stored before
+    it (:func:`fold_key`): the stored row and the offers of earlier files.
+    A stored row with no event time never changes.  ``initial`` may carry
+    lineage columns (a stored row written by part of a landing file then
+    loses ties to a later part of the same file exactly as inside one file);
+    without them every stored row counts as seeded.
+    """
+    offers = offers.withColumn("_key", fold_key())
     offers = prior_extreme(
         offers,
         key=KEY,
         order="_last_updated",
-        value=EVENT_TIME,
+        value="_key",
         block=F.floor(F.unix_micros("_last_updated") / F.lit(block_micros)),
         out="_prior_max",
     )
-    init = initial.select(
-        KEY, F.col(EVENT_TIME).alias("_init_time"), F.lit(True).alias("_has_init")
+    lineage = set(initial.columns) >= set(LINEAGE_COLUMNS)
+    init_rows = initial if lineage else initial.select(
+        *STATE_COLUMNS,
+        F.lit(None).cast("string").alias(SOURCE_EVENT),
+        F.lit(None).cast("int").alias(SOURCE_LINE),
+        F.lit(True).alias(SEEDED),
+    )
+    init = init_rows.select(
+        KEY,
+        F.col(EVENT_TIME).isNull().alias("_init_frozen"),
+        fold_key(F.coalesce(F.col(SEEDED), F.lit(False))).alias("_init_key"),
+        F.lit(True).alias("_has_init"),
     )
     offers = offers.join(init, KEY, "left")
     has_init = F.col("_has_init").isNotNull()
     change = (
         F.when(~has_init & F.col("_prior_max").isNull(), F.lit(INSERT))
-        .when(~has_init & (F.col(EVENT_TIME) > F.col("_prior_max")), F.lit(UPDATE))
+        .when(~has_init & (F.col("_key") > F.col("_prior_max")), F.lit(UPDATE))
         .when(
-            has_init
-            & F.col("_init_time").isNotNull()
-            & (F.col(EVENT_TIME) > F.greatest("_init_time", "_prior_max")),
+            has_init & ~F.col("_init_frozen") & (F.col("_key") > F.greatest("_init_key", "_prior_max")),
             F.lit(UPDATE),
         )
     )
     return (
         offers.withColumn("change_type", change)
         .filter(F.col("change_type").isNotNull())
-        .select(*STATE_COLUMNS, LANDING_FILE, "change_type")
+        .select(*STATE_COLUMNS, LANDING_FILE, "change_type", SOURCE_EVENT, SOURCE_LINE)
     )
 
 
