@@ -237,3 +237,15 @@ def test_sla_breach_outcomes_match_plain_scan(spark, case):
             if r[c]:
                 got[k + (c,)] = r[c]
     assert got == exp
+
+
+def test_restored_state_continues_the_fold(spark, case):
+    from pyspark.sql import functions as F
+
+    folder, raw, _, snapshots, _ = case
+    n = 2
+    restored = history.restore_state(spark, folder, n)
+    files = common.numbered_files(spark, folder).filter(F.col("batch_id") > n).select("landing_file")
+    later = common.clean_log(spark, folder).join(files, "landing_file", "left_semi")
+    resumed = state_ops.fold_final_state(later, restored)
+    _same_state(_rows_by_key(resumed), snapshots[-1])
