@@ -249,3 +249,18 @@ def test_restored_state_continues_the_fold(spark, case):
     later = common.clean_log(spark, folder).join(files, "landing_file", "left_semi")
     resumed = state_ops.fold_final_state(later, restored)
     _same_state(_rows_by_key(resumed), snapshots[-1])
+
+
+def test_pick_shipment_is_repeatable_and_varies_with_seed(spark):
+    folder = data_dir("sf0.001")
+    candidates = {r["shipment_id"] for r in reports.shipments_with_status(spark, folder, "CREATED").collect()}
+    picks = {}
+    for seed in range(6):
+        rows = reports.pick_shipment_by_status(spark, folder, "CREATED", seed).collect()
+        assert len(rows) == 1 and rows[0]["status"] == "CREATED"
+        assert rows[0]["shipment_id"] in candidates
+        again = reports.pick_shipment_by_status(spark, folder, "CREATED", seed).collect()
+        assert again[0]["shipment_id"] == rows[0]["shipment_id"]
+        picks[seed] = rows[0]["shipment_id"]
+    assert len(set(picks.values())) > 1
+    assert reports.pick_shipment_by_status(spark, folder, "NO_SUCH_STATUS", 0).count() == 0

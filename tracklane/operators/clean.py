@@ -17,7 +17,6 @@ from tracklane.schemas import (
     EVENT_TIME,
     EVENT_TIME_RAW,
     TIME_PATTERN,
-    UNKNOWN_STATUS,
 )
 
 REJECT_MISSING_SHIPMENT = "missing_shipment_id"
@@ -101,7 +100,3 @@ def rejected_events(
         )
         .filter(F.col("reason").isNotNull())
     )
-
-
-def is_unknown(status: str = "status") -> Column:
-    return F.col(status) == F.lit(UNKNOWN_STATUS)
