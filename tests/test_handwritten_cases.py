@@ -141,3 +141,15 @@ def test_report_table_is_replaced(spark, scratch):
     second = write_replacing(spark.createDataFrame([(3,)], "z int"), path)
     assert [tuple(r) for r in second.collect()] == [(3,)]
     assert spark.read.parquet(path).columns == ["z"]
+
+
+def test_zero_hours_is_positive_zero(spark):
+    import math
+
+    as_of = dt.datetime(2024, 3, 4, 12)
+    state = spark.createDataFrame(
+        [("S", "c", "IN_TRANSIT", "express", "o", "d", as_of, as_of - dt.timedelta(seconds=5), 1.0, "k", as_of)],
+        state_ops.STATE_SCHEMA,
+    )
+    hours = sla.sla_report(state, as_literal(as_of)).first()["hours_until_sla"]
+    assert hours == 0.0 and math.copysign(1.0, hours) == 1.0

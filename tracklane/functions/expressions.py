@@ -49,7 +49,10 @@ def hours_until(deadline: str | Column, as_of: str | Column) -> Column:
     whole seconds.
     """
     k = F.unix_timestamp(_col(deadline)) - F.unix_timestamp(_col(as_of))
-    return (F.signum(k) * F.floor((F.abs(k) + F.lit(18)) / F.lit(36))) / F.lit(100.0)
+    # Whole hundredths of an hour in integer arithmetic, so a result of zero
+    # is +0.0, never -0.0.
+    hundredths = F.floor((F.abs(k) + F.lit(18)) / F.lit(36)) * F.signum(k).cast("long")
+    return hundredths / F.lit(100.0)
 
 
 def sla_status(hours: str | Column) -> Column:
