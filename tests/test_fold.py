@@ -264,3 +264,16 @@ def test_pick_shipment_is_repeatable_and_varies_with_seed(spark):
         picks[seed] = rows[0]["shipment_id"]
     assert len(set(picks.values())) > 1
     assert reports.pick_shipment_by_status(spark, folder, "NO_SUCH_STATUS", 0).count() == 0
+
+
+def test_history_from_a_stored_change_table(spark, case, scratch):
+    folder, raw, _, snapshots, _ = case
+    path = f"{scratch}/changes_{os.path.basename(folder)}"
+    common.store_changes(spark, folder, path)
+    _same_state(_rows_by_key(history.state_at_version(spark, folder, 2, changes_path=path)), snapshots[2])
+    t = dt.datetime(2025, 6, 30)
+    k = sum(1 for _, landed in bf.files_in_order(raw) if landed <= t)
+    _same_state(_rows_by_key(history.state_at_time(spark, folder, "2025-06-30 00:00:00", changes_path=path)), snapshots[k])
+    a = {tuple(r) for r in history.sla_backtest_hourly(spark, folder, changes_path=path).collect()}
+    b = {tuple(r) for r in history.sla_backtest_hourly(spark, folder).collect()}
+    assert a == b

@@ -67,12 +67,24 @@ def file_offers(
 
 
 def changes(
-    spark: SparkSession, folder: str, shipment_id: str | None = None, keys: DataFrame | None = None
+    spark: SparkSession,
+    folder: str,
+    shipment_id: str | None = None,
+    keys: DataFrame | None = None,
+    changes_path: str | None = None,
 ) -> DataFrame:
     """The change table of the fold, one row per (batch, shipment) written,
     stored with one partition per batch.  With ``shipment_id`` or ``keys``
     only those shipments' changes are computed (batch numbers still count
-    every landing file)."""
+    every landing file).  With ``changes_path`` a change table stored
+    earlier (:func:`store_changes`) is read instead of recomputed; batch
+    partitions and key filters then prune its scan."""
+    if changes_path is not None:
+        stored = spark.read.parquet(changes_path).select("batch_id", *STATE_COLUMNS, "change_type")
+        stored = _only(stored, shipment_id)
+        if keys is not None:
+            stored = stored.join(keys.select(KEY).distinct(), KEY, "left_semi")
+        return stored
     offers = file_offers(spark, folder, shipment_id, keys)
     changed = state_ops.changes_from_offers(offers, initial_state(spark, folder, shipment_id))
     numbered = state_ops.number_changes(changed, numbered_files(spark, folder))
@@ -96,3 +108,9 @@ def as_literal(value: dt.datetime | str | int) -> Column:
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
     return F.timestamp_micros(F.lit(int(value.timestamp() * 1_000_000)))
+
+
+def store_changes(spark: SparkSession, folder: str, dst: str) -> DataFrame:
+    """Compute the fold's change table once and store it at ``dst`` (one
+    partition per batch) for later history queries."""
+    return session.write_read_back(changes(spark, folder), dst, partition_by="batch_id")

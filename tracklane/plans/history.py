@@ -24,29 +24,39 @@ BACKTEST_START = dt.datetime(2025, 6, 2)
 BACKTEST_HOURS = 1344
 
 
-def state_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+def state_change_feed(spark: SparkSession, folder: str, changes_path: str | None = None) -> DataFrame:
     """Every shipment each landing file inserted or updated, with the row as
-    it stood after that file, tagged by the file's 1-based batch number."""
-    return common.changes(spark, folder)
+    it stood after that file, tagged by the file's 1-based batch number.
 
+    Every history job accepts ``changes_path``: a change table stored once
+    with :func:`tracklane.plans.common.store_changes`, read instead of
+    folding the raw events again."""
+    return common.changes(spark, folder, changes_path=changes_path)
 
-def state_history(spark: SparkSession, folder: str) -> DataFrame:
+
+def state_history(spark: SparkSession, folder: str, changes_path: str | None = None) -> DataFrame:
     """Per landing file: batch number, apply time, inserts and updates."""
-    return state_ops.state_history(common.changes(spark, folder), common.numbered_files(spark, folder))
+    return state_ops.state_history(
+        common.changes(spark, folder, changes_path=changes_path), common.numbered_files(spark, folder)
+    )
 
 
-def state_at_version(spark: SparkSession, folder: str, n: int = DEFAULT_VERSION) -> DataFrame:
+def state_at_version(
+    spark: SparkSession, folder: str, n: int = DEFAULT_VERSION, changes_path: str | None = None
+) -> DataFrame:
     """The state after the first ``n`` landing files (0: before any)."""
     return state_ops.state_from_changes(
-        common.changes(spark, folder), common.initial_state(spark, folder), F.col("batch_id") <= F.lit(n)
+        common.changes(spark, folder, changes_path=changes_path),
+        common.initial_state(spark, folder),
+        F.col("batch_id") <= F.lit(n),
     )
 
 
-def state_at_time(spark: SparkSession, folder: str, t=DEFAULT_TIME) -> DataFrame:
+def state_at_time(spark: SparkSession, folder: str, t=DEFAULT_TIME, changes_path: str | None = None) -> DataFrame:
     """The state as known at processing time ``t``: only files landed by
     then count, whatever their events' times."""
     return state_ops.state_from_changes(
-        common.changes(spark, folder),
+        common.changes(spark, folder, changes_path=changes_path),
         common.initial_state(spark, folder),
         F.col("_last_updated") <= common.as_literal(t),
     )
@@ -85,14 +95,14 @@ def restore_state(
     return session.write_read_back(state_at_version(spark, folder, n), path)
 
 
-def dispute_state_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def dispute_state_lookup(spark: SparkSession, folder: str, changes_path: str | None = None) -> DataFrame:
     """Each dispute answered with the state of its shipment as known at the
     disputed time (exact-text key match)."""
     disputes = tables.disputes(spark, folder).select("dispute_id", KEY, "as_of")
     asked = disputes.filter(F.col(KEY).isNotNull() & F.col("as_of").isNotNull())
     found = state_ops.state_lookup_as_of(
         disputes,
-        common.changes(spark, folder, keys=asked),
+        common.changes(spark, folder, keys=asked, changes_path=changes_path),
         common.initial_state(spark, folder),
         probe_key=KEY,
         probe_time="as_of",
@@ -116,11 +126,16 @@ def sla_backtest_hourly(
     folder: str,
     start: dt.datetime = BACKTEST_START,
     hours: int = BACKTEST_HOURS,
+    changes_path: str | None = None,
 ) -> DataFrame:
     """Overdue and at-risk counts of the SLA monitor replayed every hour of
     the span against the state known at that hour."""
     return sla_ops.sla_backtest(
-        spark, common.changes(spark, folder), common.initial_state(spark, folder), start, hours
+        spark,
+        common.changes(spark, folder, changes_path=changes_path),
+        common.initial_state(spark, folder),
+        start,
+        hours,
     )
 
 
