@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tracklane.functions import hours_until
 from tracklane.operators import scan
-from tracklane.operators.state import DAY_MICROS
 from tracklane.plans import common, sql
 from tracklane.plans.reports import clock
 from tracklane.schemas import DEADLINE, EVENT_TIME, KEY, LANDED_AT, LINE_NO
 
 DELAY_PERCENTILES = (0.5, 0.9, 0.99)
 STALE_AFTER_HOURS = 48
+HOUR_MICROS = 3_600 * 1_000_000
 
 
 def carrier_landing_delay(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
@@ -49,7 +49,7 @@ def carrier_landing_delay(spark: SparkSession, folder: str, accuracy: int = 10_0
     )
 
 
-def sla_breach_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+def sla_breach_outcomes(spark: SparkSession, folder: str, block_micros: int = HOUR_MICROS) -> DataFrame:
     """Per Monday week of delivery, carrier and service level: delivery
     events, how many came on time and how many after the shipment's
     deadline, and the late share in percent.
@@ -57,9 +57,10 @@ def sla_breach_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     Delivery events often carry no deadline, so each delivery is judged
     against the last deadline its shipment announced at or before the
     delivery (in event-time order, deadlines from the stored state included).
-    That lookup is an ordered per-shipment scan split into day blocks, so a
-    very busy shipment does not land in one task.  Deliveries with no known
-    deadline are counted as ``no_deadline``.
+    That lookup is an ordered per-shipment scan over raw events split into
+    hour blocks (``block_micros``), so a very busy shipment spreads over many
+    tasks.  Deliveries with no known deadline are counted as
+    ``no_deadline``.
     """
     clean = common.clean_log(spark, folder)
     initial = common.initial_state(spark, folder)
@@ -90,7 +91,7 @@ def sla_breach_outcomes(spark: SparkSession, folder: str) -> DataFrame:
         key=KEY,
         order=[EVENT_TIME, "_src", LANDED_AT, LINE_NO],
         value=DEADLINE,
-        block=F.floor(F.unix_micros(EVENT_TIME) / F.lit(DAY_MICROS)),
+        block=F.floor(F.unix_micros(EVENT_TIME) / F.lit(block_micros)),
         out="_known_deadline",
     )
     deliveries = scanned.filter((F.col("_src") == 1) & (F.col("status") == "DELIVERED"))
