@@ -74,8 +74,11 @@ def table_row_counts(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Row counts of the raw, clean, state and SLA report tables."""
     from tracklane.plans import reports
 
-    raw = common.raw_events(spark, folder)
-    clean = common.clean_log(spark, folder)
+    # Raw and clean counts come from one pass over the raw table.
+    log_counts = common.raw_events(spark, folder).agg(
+        F.count(F.lit(1)).alias("raw"),
+        F.count_if(clean_ops.rejection_reason().isNull()).alias("clean"),
+    )
     # The folded state feeds two counts; store it once.
     state = common.materialize(common.final_state(spark, folder), "final_state")
     report = reports.sla_report(state, reports.clock(spark, folder, as_of))
@@ -86,8 +89,15 @@ def table_row_counts(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
         )
 
     return (
-        counted("raw", raw)
-        .unionByName(counted("clean", clean))
+        log_counts.select(
+            F.explode(
+                F.array(
+                    F.struct(F.lit("raw").alias("table_name"), F.col("raw").alias("row_count")),
+                    F.struct(F.lit("clean").alias("table_name"), F.col("clean").alias("row_count")),
+                )
+            ).alias("c")
+        )
+        .select("c.table_name", "c.row_count")
         .unionByName(counted("state", state))
         .unionByName(counted("sla_monitor", report))
     )
