@@ -107,7 +107,8 @@ def as_literal(value: dt.datetime | str | int) -> Column:
         return F.to_timestamp(F.lit(value))
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
-    return F.timestamp_micros(F.lit(int(value.timestamp() * 1_000_000)))
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit((value - epoch) // dt.timedelta(microseconds=1)))
 
 
 def store_changes(spark: SparkSession, folder: str, dst: str) -> DataFrame:

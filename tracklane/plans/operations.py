@@ -106,7 +106,10 @@ def sla_breach_outcomes(spark: SparkSession, folder: str, block_micros: int = HO
         )
         .withColumn(
             "late_pct",
-            F.round(F.col("late").cast("double") / (F.col("on_time") + F.col("late")).cast("double") * 100.0, 2),
+            F.when(
+                F.col("on_time") + F.col("late") > 0,
+                F.round(F.col("late").cast("double") / (F.col("on_time") + F.col("late")).cast("double") * 100.0, 2),
+            ),
         )
     )
 
