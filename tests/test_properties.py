@@ -54,3 +54,45 @@ def test_fold_matches_sequential_fold(spark, events):
     assert {(r["batch_id"], r["shipment_id"], r["change_type"]) for r in feed.collect()} == {
         (b, row["shipment_id"], t) for b, t, row in changes
     }
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(event, min_size=1, max_size=20), st.lists(st.integers(min_value=0, max_value=3), min_size=20, max_size=20))
+def test_batched_fold_ignores_how_files_are_split(spark, scratch, events, cuts):
+    """Clean rows are grouped into micro-batches at random (pieces of one
+    landing file may land in different batches, in any order); folding the
+    batches one after another gives the file-by-file state."""
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from tracklane.streaming import state_stream
+
+    rows, lines = [], {}
+    for sid, hour, eid, status, file_no in events:
+        name = f"f{file_no}.json"
+        lines[name] = lines.get(name, 0) + 1
+        ts = (BASE + dt.timedelta(hours=hour)).isoformat(timespec="microseconds")
+        rows.append(
+            (eid, sid, "c1", status, ts, "o", "d", "express", ts, 1.0, "k", None, name, lines[name],
+             BASE + dt.timedelta(days=10, hours=file_no))
+        )
+    raw = spark.createDataFrame(rows, COLUMNS)
+    expected, _ = bf.fold({}, [r.asDict() for r in raw.collect()])
+    clean = clean_ops.clean_events(raw).withColumn("_row", F.monotonically_increasing_id()).cache()
+    ids = sorted(r["_row"] for r in clean.select("_row").collect())
+    groups = {}
+    for i, row_id in enumerate(ids):
+        groups.setdefault(cuts[i % len(cuts)], []).append(row_id)
+    root = f"{scratch}/batched_{uuid.uuid4().hex[:8]}"
+    state_stream.create_state_table(spark, root)
+    for batch_id, group in enumerate(groups.values(), start=1):
+        batch = clean.filter(F.col("_row").isin(group)).drop("_row")
+        state_stream.apply_batch(spark, root, batch, batch_id, snapshot_every=2)
+    got = {
+        r["shipment_id"]: (r["status"], r["event_timestamp_parsed"], r["_last_updated"])
+        for r in state_stream.current_state(spark, root).collect()
+    }
+    want = {k: (v["status"], v["event_timestamp_parsed"], v["_last_updated"]) for k, v in expected[-1].items()}
+    assert got == want
+    clean.unpersist()
