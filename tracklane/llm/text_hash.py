@@ -54,16 +54,20 @@ def text_buffer(texts) -> tuple[np.ndarray, np.ndarray]:
     return raw[starts[0] : starts[-1]], starts - starts[0]
 
 
-def words(texts, separators: tuple[int, ...] = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def words(texts, separators: tuple[int, ...] = WHITE_SPACE, beginnings: tuple[int, ...] = ()) -> tuple:
     """Hash, first byte and end byte of every word, and each text's first word.
 
+    ``beginnings`` asks for a fifth result: for each number of bytes, the hash
+    of that much of every word's beginning (of the whole word if it is shorter).
+
     Byte places count from the start of the batch; the last array has one more
     entry than there are texts.
     """
     raw, starts = text_buffer(texts)
     if not len(raw):
         none = np.zeros(0, np.int64)
-        return np.zeros(0, np.uint64), none, none, np.zeros(len(starts), np.int64)
+        empty = np.zeros(0, np.uint64), none, none, np.zeros(len(starts), np.int64)
+        return (*empty, [empty[0]] * len(beginnings)) if beginnings else empty
     values, in_word = _tables(separators)
     inside = in_word[raw]
     begins = inside.copy()
@@ -79,7 +83,11 @@ def words(texts, separators: tuple[int, ...] = WHITE_SPACE) -> tuple[np.ndarray,
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(values[raw] * up[: len(raw)], out=sums[1:])
     hashes = mix((sums[end] - sums[first]) * down[first])
-    return hashes, first, end, np.searchsorted(first, starts)
+    out = hashes, first, end, np.searchsorted(first, starts)
+    if beginnings:
+        cut = [mix((sums[np.minimum(first + k, end)] - sums[first]) * down[first] + np.uint64(k)) for k in beginnings]
+        return (*out, cut)
+    return out
 
 
 def slices(column, limit: int):
