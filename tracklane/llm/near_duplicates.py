@@ -224,6 +224,22 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     )
 
 
+def keep_one(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each component, the one with the least id.
+
+    Rows that repeat both id and text count once.  Empty texts and rows
+    without an id stay.
+    """
+    groups = storage.store(near_duplicate_groups(docs).filter("n_shingles > 0 AND doc_id IS NOT NULL"), "groups")
+    copies = storage.store(groups.filter("component_id <> doc_id").select("doc_id").distinct(), "copies")
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = storage.store(groups.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate component of every document."""
     return near_duplicate_groups(storage.read(spark, folder, "documents"))

@@ -11,12 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from tracklane.llm import storage
+from tracklane.llm import numbering, storage
 
 SHARDS = 40
-ROWS_PER_BLOCK = 100_000
 
 
 def shard_of(key: Column, weights: Sequence[float]) -> Column:
@@ -34,10 +32,7 @@ def assign(docs: DataFrame, key: str = "doc_id", shards: int = SHARDS, weights:
     in the shard, and the shard it has once another one of average weight joins.
 
     A missing text counts as empty.  Records without a key are spread by
-    their text.  Repeated rows share a shard and get a slot each.  Slots are
-    numbered in blocks: every block of a shard numbers its own rows and starts
-    where the blocks before it end, so a shard or key of any size is shared by
-    many tasks.
+    their text.  Repeated rows share a shard and get a slot each.
     """
     weights = list(weights or [1.0] * shards)
     body = F.coalesce(F.col("text"), F.lit(""))
@@ -55,16 +50,7 @@ def assign(docs: DataFrame, key: str = "doc_id", shards: int = SHARDS, weights:
         }
     )
     rows = storage.store(rows, "shard-rows")
-    blocks = max(1, rows.count() // (ROWS_PER_BLOCK * shards) + 1) * 8
-    rows = rows.withColumn("_block", F.pmod(F.xxhash64("_row"), F.lit(blocks)))
-    sizes = rows.groupBy("shard", "_block").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("shard", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    inside = Window.partitionBy("shard", "_block").orderBy("_row")
-    numbered = rows.withColumn("_at", F.row_number().over(inside) - 1)
-    return numbered.join(starts, ["shard", "_block"]).select(
-        key, "size", "text_crc32", "shard", (F.col("_start") + F.col("_at")).cast("long").alias("slot"), "grown_shard"
-    )
+    return numbering.number(rows, "shard", "slot").select(key, "size", "text_crc32", "shard", "slot", "grown_shard")
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
