@@ -18,8 +18,7 @@ VOCABULARY = "byte_bpe_50k.json"
 MAX_WORDS = 1_000_000
 # white space as the tokenizer and Python see it
 _SPACES = "\\t-\\r\\x1c-\\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-_RUN_OF# white space as the tokenizer and Python see it
-_SPACES = "\\t-\\r\\x1c-\\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+_RUN_OF_SPACES = re.compile(f"^ | $| [{_SPACES}]|[{_SPACES}] ")
 
 
 def vocabulary_path(folder: str | None = None) -> str:
