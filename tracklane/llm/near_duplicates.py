@@ -9,8 +9,9 @@ Pairs are then judged by vertical partitioning: overlaps are counted fragment
 by fragment and summed per pair.  First every set is compared with the most
 ordinary set (fewest shingles of its own) around each of its sketch keys, which
 joins most of a large group of copies at once.  Then the join is completed
-between different components only, so the pairs inside a group are never
-written out.  Every pair at or over the limit ends up in one component.
+inside families of sets that share rare shingles, block against block, and only
+links that connect two components are written.  Every pair at or over the limit
+ends up in one component.
 """
 
 from __future__ import annotations
@@ -21,12 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType
 
-from tracklane.llm import corpus_counts, graph, storage, text_hash
+from tracklane.llm import corpus_counts, graph, numbering, storage, text_hash
 
 SHINGLE = 5
 PERCENT = 75
 FRAGMENTS = 4
 SKETCH_KEYS = 8
+BLOCK_SETS = 128
+FRAGMENT_ITEMS = 8192
 
 _FACTS = np.dtype([("id", np.int64), ("known", np.bool_), ("n", np.int32), ("high", np.uint64), ("low", np.uint64)])
 
@@ -174,29 +177,74 @@ def link_sets(sets: DataFrame) -> DataFrame:
     links = storage.store(linked(near, fragments), "near-links")
     roots = storage.store(graph.components(links), "near-roots")
 
-    # A pair over the limit differs in at most a seventh of both sizes, and each side's own shingles all differ.
-    known = roots.select("node", "root")
     rare = (
-        sets.select("node", "n", "own", F.explode(_prefix("items", "n", "own")).alias("item"))
-        .join(known, "node", "left")
+        sets.select("node", F.explode(_prefix("items", "n", "own")).alias("item"))
+        .join(roots, "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
     rare = storage.store(rare, "rare-shingles")
-    mixed = rare.groupBy("item").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y").select("item")
-    rare = rare.join(mixed, "item")
-    one, two = (rare.select("item", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "own", "root"))) for x in "ab")
-    both = F.col("n_a") + F.col("n_b")
-    differ = (100 - PERCENT) * both >= (100 + PERCENT) * (F.col("own_a") + F.col("own_b"))
-    sizes = (100 * F.col("n_a") >= PERCENT * F.col("n_b")) & (100 * F.col("n_b") >= PERCENT * F.col("n_a"))
-    rest = one.join(two, (one["item"] == two["item"]) & (F.col("root_a") < F.col("root_b")) & differ & sizes)
-    rest = rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    more = storage.store(linked(rest, fragments), "far-links")
+    mixed = rare.groupBy("item").agg(
+        F.min("root").alias("x"), F.max("root").alias("y"), F.min("node").alias("b")
+    ).filter("x <> y")
+    edges = rare.join(mixed.select("item", "b"), "item").select(F.col("node").alias("a"), "b").distinct()
+    more = storage.store(link_families(sets, roots, graph.components(edges)), "family-links")
     if not more.isEmpty():
         star = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
         roots = storage.store(graph.components(star.union(more)), "near-roots")
     return roots
 
 
+def _spanning_links(block: pd.DataFrame) -> pd.DataFrame:
+    """Links between sets of two blocks, as few as connect all that reach the limit."""
+    sets = [np.frombuffer(x, np.uint64) for x in block["items"]]
+    items, doc = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    shared = corpus_counts.frequencies(items) > 1
+    column, doc = np.unique(items[shared], return_inverse=True)[1], doc[shared]
+    order = np.argsort(column, kind="stable")
+    column, doc = column[order], doc[order]
+    overlap = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column.max(initial=-1)) + 1, FRAGMENT_ITEMS):
+        a, b = np.searchsorted(column, (start, start + FRAGMENT_ITEMS))
+        fragment = np.zeros((len(sets), FRAGMENT_ITEMS), np.float32)
+        fragment[doc[a:b], column[a:b] - start] = 1
+        overlap += fragment @ fragment.T
+    n = block["n"].to_numpy(np.float32)
+    near = 100 * overlap >= PERCENT * (n[:, None] + n[None, :] - overlap)
+    group, nodes, links = {}, list(block["node"]), []
+
+    def top(x: bytes) -> bytes:
+        while group.get(x, x) != x:
+            x = group[x]
+        return x
+
+    roots = list(block["root"])
+    for i, j in zip(*np.nonzero(np.triu(near, 1))):
+        a, b = top(roots[i]), top(roots[j])
+        if a != b:
+            group[b] = a
+            links.append((nodes[i], nodes[j]))
+    return pd.DataFrame(links, columns=["a", "b"])
+
+
+def link_families(sets: DataFrame, roots: DataFrame, families: DataFrame) -> DataFrame:
+    """Complete the join inside each family of sets that share rare shingles.
+
+    A family is cut into blocks, and every two blocks are compared in one
+    task: overlaps are counted by fragments and summed, and only links that
+    connect two components leave the task.
+    """
+    members = families.select("node", F.col("root").alias("family")).join(sets, "node").join(roots, "node", "left")
+    members = members.select("family", "node", "n", "items", F.coalesce("root", "node").alias("root"))
+    members = storage.store(members.withColumn("_row", F.monotonically_increasing_id()), "family-members")
+    members = numbering.number(members, "family", "_number").withColumn("_at", F.floor(F.col("_number") / BLOCK_SETS))
+    blocks = members.groupBy("family").agg(F.max("_at").alias("_last"))
+    dealt = members.join(blocks, "family").withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), "_last")))
+    dealt = dealt.select(
+        "family", F.least("_at", "_other").alias("i"), F.greatest("_at", "_other").alias("j"), "node", "root", "n", "items"
+    )
+    return dealt.groupBy("family", "i", "j").applyInPandas(_spanning_links, "a binary, b binary")
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """``<key>, n_shingles, component_id`` for every row of ``docs``.
 

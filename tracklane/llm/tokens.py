@@ -7,8 +7,10 @@ beside a space are encoded whole.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -26,14 +28,36 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+# how a byte-level tokenizer splits a text into words
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _printable_bytes() -> dict[str, int]:
+    """The characters that stand for bytes in a byte-level vocabulary: printable ones stand for themselves."""
+    plain = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xAD)]
+    other = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(other)}
+
+
 class Encoder:
-    """Encodes batches of texts as little-endian 32-bit ids."""
+    """Encodes batches of texts as little-endian 32-bit ids.
+
+    Single words go through a lighter encoder of the same vocabulary.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        self.special = [t["content"] for t in content["added_tokens"]]
+        code = _printable_bytes()
+        vocabulary = content["model"]["vocab"].items()
+        ranks = {bytes(code[c] for c in token): i for token, i in vocabulary if token not in self.special}
+        self.words = tiktoken.Encoding("words", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
         self.inner: dict[str, bytes] = {}
         self.first: dict[str, bytes] = {}
 
@@ -41,18 +65,23 @@ class Encoder:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
+    def _whole(self, text: str) -> bool:
+        return bool(_RUN_OF_SPACES.search(text)) or any(t in text for t in self.special)
+
     def _learn(self, cache: dict[str, bytes], words: set[str], lead: str) -> None:
         if len(cache) > MAX_WORDS:  # before looking anything up: this batch's words must stay
             cache.clear()
-        new = [w for w in words if w not in cache]
-        cache.update(zip(new, self._ids([lead + w for w in new])))
+        encode = self.words.encode_ordinary
+        for word in words:
+            if word not in cache:
+                cache[word] = array("I", encode(lead + word)).tobytes()
 
     def encode(self, texts: list[str | None], size: int = 512) -> list[bytes]:
         """Ids of every text; a missing text has none."""
         out = []
         for at in range(0, len(texts), size):
             rows = [t or "" for t in texts[at : at + size]]
-            split = [None if _RUN_OF_SPACES.search(t) else t.split(" ") for t in rows]
+            split = [None if self._whole(t) else t.split(" ") for t in rows]
             words: set[str] = set()
             for parts in split:
                 if parts:
