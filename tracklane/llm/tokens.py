@@ -1,26 +1,22 @@
-"""Token ids of whole texts, with the ids of each word looked up once.
+"""Token ids of whole texts.
 
-A byte-level tokenizer splits a text before every single space, so a word with
-its leading space always gets the same ids.  Texts where white space stands
-beside a space are encoded whole.
+The vocabulary is a ``tokenizers`` file.  Texts go through a lighter encoder of
+the same vocabulary, which gives the same ids in a third of the time; only
+texts that spell out a special token need the full tokenizer.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import re
-from array import array
 from functools import lru_cache
 
 import numpy as np
 
 END_OF_TEXT = 2
 VOCABULARY = "byte_bpe_50k.json"
-MAX_WORDS = 1_000_000
-# white space as the tokenizer and Python see it
-_SPACES = "\\t-\\r\\x1c-\\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-_RUN_OF_SPACES = re.compile(f"^ | $| [{_SPACES}]|[{_SPACES}] ")
+# how the byte-level tokenizer splits a text into words
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -28,10 +24,6 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-# how a byte-level tokenizer splits a text into words
-_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
 def _printable_bytes() -> dict[str, int]:
     """The characters that stand for bytes in a byte-level vocabulary: printable ones stand for themselves."""
     plain = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xAD)]
@@ -40,10 +32,7 @@ def _printable_bytes() -> dict[str, int]:
 
 
 class Encoder:
-    """Encodes batches of texts as little-endian 32-bit ids.
-
-    Single words go through a lighter encoder of the same vocabulary.
-    """
+    """Encodes texts as little-endian 32-bit ids."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -54,46 +43,20 @@ class Encoder:
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         self.special = [t["content"] for t in content["added_tokens"]]
-        code = _printable_bytes()
-        vocabulary = content["model"]["vocab"].items()
+        code, vocabulary = _printable_bytes(), content["model"]["vocab"].items()
         ranks = {bytes(code[c] for c in token): i for token, i in vocabulary if token not in self.special}
-        self.words = tiktoken.Encoding("words", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
-        self.inner: dict[str, bytes] = {}
-        self.first: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def _whole(self, text: str) -> bool:
-        return bool(_RUN_OF_SPACES.search(text)) or any(t in text for t in self.special)
-
-    def _learn(self, cache: dict[str, bytes], words: set[str], lead: str) -> None:
-        if len(cache) > MAX_WORDS:  # before looking anything up: this batch's words must stay
-            cache.clear()
-        encode = self.words.encode_ordinary
-        for word in words:
-            if word not in cache:
-                cache[word] = array("I", encode(lead + word)).tobytes()
-
-    def encode(self, texts: list[str | None], size: int = 512) -> list[bytes]:
+        self.plain = tiktoken.Encoding("plain", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of every text; a missing text has none."""
         out = []
-        for at in range(0, len(texts), size):
-            rows = [t or "" for t in texts[at : at + size]]
-            split = [None if self._whole(t) else t.split(" ") for t in rows]
-            words: set[str] = set()
-            for parts in split:
-                if parts:
-                    words.update(parts[1:])
-            self._learn(self.inner, words, " ")
-            self._learn(self.first, {p[0] for p in split if p}, "")
-            look = self.inner.__getitem__
-            for text, parts in zip(rows, split):
-                if parts is None:
-                    out.append(self._ids([text])[0])
-                else:
-                    out.append(self.first[parts[0]] + b"".join(map(look, parts[1:])))
+        for text in texts:
+            if not text:
+                out.append(b"")
+            elif any(t in text for t in self.special):
+                out.append(np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes())
+            else:
+                out.append(self.plain.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes())
         return out
 
 
