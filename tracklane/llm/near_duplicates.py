@@ -237,8 +237,8 @@ def link_families(sets: DataFrame, roots: DataFrame, families: DataFrame) -> Dat
     members = members.select("family", "node", "n", "items", F.coalesce("root", "node").alias("root"))
     members = storage.store(members.withColumn("_row", F.monotonically_increasing_id()), "family-members")
     members = numbering.number(members, "family", "_number").withColumn("_at", F.floor(F.col("_number") / BLOCK_SETS))
-    blocks = members.groupBy("family").agg(F.max("_at").alias("_last"))
-    dealt = members.join(blocks, "family").withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), "_last")))
+    last = F.floor((F.col("_number_of") - 1) / BLOCK_SETS)
+    dealt = members.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
     dealt = dealt.select(
         "family", F.least("_at", "_other").alias("i"), F.greatest("_at", "_other").alias("j"), "node", "root", "n", "items"
     )
