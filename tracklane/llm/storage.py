@@ -6,17 +6,24 @@ executor never takes them with it.
 
 from __future__ import annotations
 
+import pickle
 import shutil
 import tempfile
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklane import session
 from tracklane.sources import tables
 
+# texts can be long: a batch of them must fit into a worker several times
+ROWS_PER_BATCH = 1_000
+
 
 @lru_cache(maxsize=1)
 def _archive() -> str:
@@ -33,6 +40,7 @@ def ship(spark: SparkSession) -> SparkSession:
     """Send this package to the Python workers, once per application, so that it
     need not be installed on the cluster."""
     _ship(spark.sparkContext.applicationId, spark.sparkContext)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     return session.prepare(spark)
 
 
@@ -51,3 +59,16 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
 def text_bytes(docs: DataFrame, column: str = "text") -> int:
     """Total UTF-8 bytes of a text column; sizes the number of partitions."""
     return docs.agg(F.sum(F.octet_length(column)).alias("b")).first()["b"] or 0
+
+
+def in_one_task(sample: DataFrame, function: Callable[[pa.Table], Any]) -> Any:
+    """Run ``function`` on all rows of a sample of bounded size, in a worker instead of the driver."""
+    names = sample.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = list(batches)
+        result = function(pa.Table.from_batches(found).rename_columns(names) if found else None)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(result)], pa.binary())], names=["result"])
+
+    rows = sample.repartition(1).mapInArrow(run, "result binary").collect()
+    return pickle.loads(rows[0]["result"]) if rows else function(None)

@@ -177,14 +177,21 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Train on at most TOXIC_SAMPLE + CLEAN_SAMPLE labelled documents outside the held-out part.
 
     The sample follows a hash of the document id, so it is the same on every
-    run; its size bounds both the broadcast and what the driver holds.
+    run; its size bounds both the broadcast and the one task that trains.
     Without toxic labels every document scores near zero.
     """
     known = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").filter(~is_held_out()).select("doc_id", "toxic")
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     pick = lambda t, n: known.filter(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     chosen = pick(1, TOXIC_SAMPLE).union(pick(0, CLEAN_SAMPLE)).dropDuplicates(["doc_id"])
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").toArrow()
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    return storage.in_one_task(sample, lambda rows: _train(rows, counts))
+
+
+def _train(rows: pa.Table | None, counts: dict[int, int]) -> Model:
+    """The model of a sample (text, toxic) whose labels have the given counts in the corpus."""
+    if rows is None:
+        return Model(np.zeros(0, np.uint64), np.zeros(0), np.array([-4.0, 0, 0, 0, 0]), np.zeros(4), np.array([-4.0, 0, 0, 0]))
     toxic = rows.column("toxic").to_numpy().astype(bool)
     texts = rows.column("text")
 
