@@ -148,15 +148,16 @@ def enforce_state_schema(df: DataFrame, key: str = KEY) -> DataFrame:
     checked = typed.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"), F.any_value(F.struct(*cols)).alias("_r")
     )
-    guarded_key = (
-        F.when(F.col(key).isNull(), F.raise_error(F.lit("state table has a NULL shipment_id")))
+    # A filter, not a column: it is evaluated whichever columns are read.
+    valid = (
+        F.when(F.col(key).isNull(), F.raise_error(F.lit("state table has a NULL shipment_id")).cast("boolean"))
         .when(
             F.col("_n") > 1,
-            F.raise_error(F.concat(F.lit("state table has a duplicate shipment_id: "), F.col(key))),
+            F.raise_error(F.concat(F.lit("state table has a duplicate shipment_id: "), F.col(key))).cast("boolean"),
         )
-        .otherwise(F.col(key))
+        .otherwise(F.lit(True))
     )
-    return checked.select(guarded_key.alias(key), *[F.col(f"_r.{c}").alias(c) for c in cols])
+    return checked.filter(valid).select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
 def empty_state(spark) -> DataFrame:

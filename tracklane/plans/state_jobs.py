@@ -18,7 +18,7 @@ DEFAULT_RUN_TIME = "2025-07-28 00:00:00"
 def latest_event_per_shipment(spark: SparkSession, folder: str) -> DataFrame:
     """The latest clean event of each shipment, the whole log as one batch."""
     clean = common.clean_log(spark, folder).drop("_processed_at")
-    return state_ops.latest_per_key(clean, state_ops.one_batch_order())
+    return state_ops.latest_per_key(clean, state_ops.one_batch_order()).select(clean.columns)
 
 
 def _latest_as_state(spark: SparkSession, folder: str, last_updated) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tracklane import session
 from tracklane.schemas import INGEST_HINTS_DDL
-from tracklane.sources.landing import CORRUPT_COLUMN, resolve_schema
+from tracklane.sources.landing import CORRUPT_COLUMN, STRICT_JSON, resolve_schema
 
 # Files keep their landing time as modification time, which can be far in
 # the past when a backlog is replayed; never skip a file for its age.
@@ -35,6 +35,7 @@ def raw_stream(
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
     reader = (
         spark.readStream.schema(with_corrupt)
+        .options(**STRICT_JSON)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .option("maxFileAge", MAX_FILE_AGE)
