@@ -70,5 +70,6 @@ def in_one_task(sample: DataFrame, function: Callable[[pa.Table], Any]) -> Any:
         result = function(pa.Table.from_batches(found).rename_columns(names) if found else None)
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(result)], pa.binary())], names=["result"])
 
-    rows = sample.repartition(1).mapInArrow(run, "result binary").collect()
+    ordered = sample.repartition(1).sortWithinPartitions(*names)  # the same result on every run
+    rows = ordered.mapInArrow(run, "result binary").collect()
     return pickle.loads(rows[0]["result"]) if rows else function(None)
