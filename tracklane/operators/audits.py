@@ -73,7 +73,9 @@ def per_file_reconciliation(raw: DataFrame) -> DataFrame:
             LANDED_AT,
             rejection_reason().alias("_reason"),
         )
-        .join(first_seen, "event_id", "left")
+        # Rows without an event id match nothing; a key of their own spreads them.
+        .withColumn("_id", F.coalesce("event_id", F.concat_ws("\0", F.lit(""), LANDING_FILE, LINE_NO)))
+        .join(first_seen.withColumnRenamed("event_id", "_id"), "_id", "left")
         .withColumn(
             "_resent",
             F.col("_first").isNotNull() & (F.struct(LANDED_AT, LINE_NO) > F.col("_first")),

@@ -39,17 +39,38 @@ def compact(df: DataFrame, dst: str, n_files: int) -> None:
 # Z-order clustering
 
 _BUCKET_BITS = 8
+# Strings a random sample holds to place the bucket boundaries.
+BOUNDARY_SAMPLE = 20_000
+_STEP = 16
 
 
 def _order_key(c: Column, dtype: str) -> Column:
-    """A long that sorts like ``c``: timestamps and numbers directly, strings
-    by their first 7 UTF-8 bytes (zero padded, big-endian)."""
-    if dtype == "string":
-        padded = F.rpad(F.substring(c.cast("binary"), 1, 7), 7, F.lit(bytes(1)))
-        return F.conv(F.hex(padded), 16, 10).cast("long")
-    if dtype.startswith("timestamp"):
-        return F.unix_micros(c)
-    return c.cast("long")
+    """A long that sorts like the timestamp or number ``c``."""
+    return F.unix_micros(c) if dtype.startswith("timestamp") else c.cast("long")
+
+
+def _string_bucket(df: DataFrame, column: str, bits: int) -> Column:
+    """Order-preserving bucket of a string column, on the whole string.
+
+    Boundaries are quantiles of a bounded random sample.  A row finds its
+    bucket in two steps: first among every 16th boundary, then within that
+    group.  NULLs get the last bucket.
+    """
+    c, last = F.col(column), (1 << bits) - 1
+    sample = df.select(column).filter(c.isNotNull()).orderBy(F.rand(17)).limit(BOUNDARY_SAMPLE)
+    values = sorted(row[0] for row in sample.collect())
+    bounds = sorted({values[i * len(values) // last] for i in range(1, last)}) if values else []
+    if not bounds:
+        return F.when(c.isNull(), F.lit(last)).otherwise(F.lit(0))
+    groups = [bounds[i : i + _STEP] for i in range(0, len(bounds), _STEP)]
+
+    def reached(among: Column) -> Column:
+        return F.size(F.filter(among, lambda bound: bound <= c))
+
+    group = reached(F.array(*[F.lit(g[0]) for g in groups]))
+    within = F.element_at(F.array(*[F.array(*map(F.lit, g)) for g in groups]), F.greatest(group, F.lit(1)))
+    bucket = F.greatest(group - 1, F.lit(0)) * _STEP + reached(within)
+    return F.when(c.isNull(), F.lit(last)).otherwise(bucket)
 
 
 def _interleave(buckets: Sequence[Column], bits: int) -> Column:
@@ -69,29 +90,35 @@ def with_zorder_key(
 ) -> DataFrame:
     """Add a Z-order key over ``columns``.
 
-    Each column becomes an order-preserving number, then one of 2**bits
-    equal-frequency buckets: the boundaries come from one distributed
-    approximate-quantile pass (bounded memory; only the boundaries reach the
-    driver) and rows are bucketed by a JVM-side binary search.  NULLs get
-    their own bucket.  The bucket bits are then interleaved.
+    Each column is cut into 2**bits buckets of about equal frequency.  For
+    numbers and timestamps the boundaries come from one distributed
+    approximate-quantile pass, for strings from a bounded sample; only the
+    boundaries are used on the driver.  NULLs get their own bucket.  The
+    bucket bits are then interleaved.
     """
     from pyspark.ml.feature import QuantileDiscretizer
 
     types = dict(df.dtypes)
-    keys = [f"_zk{i}" for i in range(len(columns))]
-    buckets = [f"_zb{i}" for i in range(len(columns))]
+    buckets = {c: f"_zb{i}" for i, c in enumerate(columns)}
+    texts = [c for c in columns if types[c] == "string"]
+    numbers = {c: f"_zk{i}" for i, c in enumerate(columns) if c not in texts}
     staged = df.select(
-        "*", *[_order_key(F.col(c), types[c]).cast("double").alias(k) for c, k in zip(columns, keys)]
+        "*",
+        *[_string_bucket(df, c, bits).alias(buckets[c]) for c in texts],
+        *[_order_key(F.col(c), types[c]).cast("double").alias(k) for c, k in numbers.items()],
     )
+    z = _interleave([F.col(b) for b in buckets.values()], bits)
+    if not numbers:
+        return staged.withColumn(out, z).drop(*buckets.values())
     discretizer = QuantileDiscretizer(
         numBuckets=(1 << bits) - 1,
-        inputCols=keys,
-        outputCols=buckets,
+        inputCols=list(numbers.values()),
+        outputCols=[buckets[c] for c in numbers],
         relativeError=relative_error,
         handleInvalid="keep",
     )
     bucketed = discretizer.fit(staged).transform(staged)
-    return bucketed.withColumn(out, _interleave([F.col(b) for b in buckets], bits)).drop(*keys, *buckets)
+    return bucketed.withColumn(out, z).drop(*numbers.values(), *buckets.values())
 
 
 def cluster(df: DataFrame, dst: str, columns: Sequence[str], n_files: int) -> None:

@@ -260,7 +260,7 @@ def fold_key(seeded: Column | None = None) -> Column:
 def fold_changes(
     clean: DataFrame,
     initial: DataFrame,
-    block_micros: int | None = DAY_MICROS,
+    block_micros: int = DAY_MICROS,
 ) -> DataFrame:
     """Change rows of folding the landing files of ``clean`` into
     ``initial``: for each file, every shipment it inserted or updated, with
@@ -275,7 +275,7 @@ def fold_changes(
 def changes_from_offers(
     offers: DataFrame,
     initial: DataFrame,
-    block_micros: int | None = DAY_MICROS,
+    block_micros: int = DAY_MICROS,
 ) -> DataFrame:
     """:func:`fold_changes` from precomputed :func:`file_offers` (read more
     than once, so callers may store them first).
@@ -288,24 +288,18 @@ def changes_from_offers(
     without them every stored row counts as seeded.
 
     Earlier offers of a shipment are scanned in day blocks (``block_micros``)
-    so a shipment offered by very many files spreads over tasks; pass None
-    when each shipment has few offers (a bounded micro-batch) to use one
-    plain window instead.
+    so a shipment offered by very many files spreads over tasks.
     """
     offers = offers.withColumn("_key", fold_key())
-    if block_micros is None:
-        # Few files per shipment (one micro-batch): one plain window.
-        earlier = Window.partitionBy(KEY).orderBy("_last_updated").rowsBetween(Window.unboundedPreceding, -1)
-        offers = offers.withColumn("_prior_max", F.max("_key").over(earlier))
-    else:
-        offers = prior_extreme(
-            offers,
-            key=KEY,
-            order="_last_updated",
-            value="_key",
-            block=F.floor(F.unix_micros("_last_updated") / F.lit(block_micros)),
-            out="_prior_max",
-        )
+    # Files that landed at the same time are applied in the order of their names.
+    offers = prior_extreme(
+        offers.withColumn("_turn", F.struct("_last_updated", LANDING_FILE)),
+        key=KEY,
+        order="_turn",
+        value="_key",
+        block=F.floor(F.unix_micros("_last_updated") / F.lit(block_micros)),
+        out="_prior_max",
+    )
     lineage = set(initial.columns) >= set(LINEAGE_COLUMNS)
     init_rows = initial if lineage else initial.select(
         *STATE_COLUMNS,

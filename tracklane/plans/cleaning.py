@@ -18,8 +18,9 @@ def clean_events_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows that cleaning drops, each with the first check it fails."""
-    return clean_ops.rejected_events(common.raw_events(spark, folder))
+    """Raw rows that cleaning drops, each with the first check it fails,
+    stored as a quarantine table; returns the stored rows."""
+    return common.materialize(clean_ops.rejected_events(common.raw_events(spark, folder)), "quarantine")
 
 
 def clean_null_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,6 +44,13 @@ def final_state(spark: SparkSession, folder: str, shipment_id: str | None = None
     )
 
 
+def state_after(spark: SparkSession, folder: str, landed: Column, shipment_id: str | None = None) -> DataFrame:
+    """State after folding only the landing files that ``landed`` selects (a
+    condition on raw columns, pushed into the scan)."""
+    raw = _only(raw_events(spark, folder), shipment_id).filter(landed)
+    return state_ops.fold_final_state(clean_ops.clean_events(raw), initial_state(spark, folder, shipment_id))
+
+
 def numbered_files(spark: SparkSession, folder: str) -> DataFrame:
     return state_ops.number_files(raw_events(spark, folder))
 
@@ -60,10 +67,19 @@ def file_offers(
 ) -> DataFrame:
     """Each landing file's latest clean event per shipment, stored;
     optionally only for one shipment or for the shipments in ``keys``."""
-    clean = clean_log(spark, folder, shipment_id)
+    offers = state_ops.file_offers(clean_log(spark, folder, shipment_id))
     if keys is not None:
-        clean = clean.join(keys.select(KEY).distinct(), KEY, "left_semi")
-    return materialize(state_ops.file_offers(clean), "file_offers")
+        # After the reduction: a hot shipment is then down to one row per file.
+        offers = offers.join(keys.select(KEY).distinct(), KEY, "left_semi")
+    return materialize(offers, "file_offers")
+
+
+def _numbered_changes(
+    spark: SparkSession, folder: str, shipment_id: str | None = None, keys: DataFrame | None = None
+) -> DataFrame:
+    offers = file_offers(spark, folder, shipment_id, keys)
+    changed = state_ops.changes_from_offers(offers, initial_state(spark, folder, shipment_id))
+    return state_ops.number_changes(changed, numbered_files(spark, folder))
 
 
 def changes(
@@ -85,10 +101,7 @@ def changes(
         if keys is not None:
             stored = stored.join(keys.select(KEY).distinct(), KEY, "left_semi")
         return stored
-    offers = file_offers(spark, folder, shipment_id, keys)
-    changed = state_ops.changes_from_offers(offers, initial_state(spark, folder, shipment_id))
-    numbered = state_ops.number_changes(changed, numbered_files(spark, folder))
-    stored = materialize(numbered, "changes", partition_by="batch_id")
+    stored = materialize(_numbered_changes(spark, folder, shipment_id, keys), "changes", partition_by="batch_id")
     return stored.select("batch_id", *STATE_COLUMNS, "change_type")
 
 
@@ -114,4 +127,4 @@ def as_literal(value: dt.datetime | str | int) -> Column:
 def store_changes(spark: SparkSession, folder: str, dst: str) -> DataFrame:
     """Compute the fold's change table once and store it at ``dst`` (one
     partition per batch) for later history queries."""
-    return session.write_read_back(changes(spark, folder), dst, partition_by="batch_id")
+    return session.write_read_back(_numbered_changes(spark, folder), dst, partition_by="batch_id")

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklane import session
@@ -41,10 +41,22 @@ def state_history(spark: SparkSession, folder: str, changes_path: str | None = N
     )
 
 
+def _first_files(spark: SparkSession, folder: str, n: int) -> Column:
+    """Condition on raw rows: they belong to the first ``n`` landing files."""
+    place = F.struct(F.unix_micros(LANDED_AT).alias("at"), F.col(LANDING_FILE).alias("file"))
+    last = common.numbered_files(spark, folder).filter(F.col("batch_id") <= F.lit(n)).agg(F.max(place)).first()[0]
+    if last is None:
+        return F.lit(False)
+    at = common.as_literal(last["at"])
+    return (F.col(LANDED_AT) <= at) & ((F.col(LANDED_AT) < at) | (F.col(LANDING_FILE) <= F.lit(last["file"])))
+
+
 def state_at_version(
     spark: SparkSession, folder: str, n: int = DEFAULT_VERSION, changes_path: str | None = None
 ) -> DataFrame:
     """The state after the first ``n`` landing files (0: before any)."""
+    if changes_path is None:
+        return common.state_after(spark, folder, _first_files(spark, folder, n))
     return state_ops.state_from_changes(
         common.changes(spark, folder, changes_path=changes_path),
         common.initial_state(spark, folder),
@@ -55,6 +67,8 @@ def state_at_version(
 def state_at_time(spark: SparkSession, folder: str, t=DEFAULT_TIME, changes_path: str | None = None) -> DataFrame:
     """The state as known at processing time ``t``: only files landed by
     then count, whatever their events' times."""
+    if changes_path is None:
+        return common.state_after(spark, folder, F.col(LANDED_AT) <= common.as_literal(t))
     return state_ops.state_from_changes(
         common.changes(spark, folder, changes_path=changes_path),
         common.initial_state(spark, folder),
@@ -67,11 +81,7 @@ def shipment_at_version(
 ) -> DataFrame:
     """One shipment's row of :func:`state_at_version`; only its events are
     folded."""
-    return state_ops.state_from_changes(
-        common.changes(spark, folder, shipment_id),
-        common.initial_state(spark, folder, shipment_id),
-        F.col("batch_id") <= F.lit(n),
-    ).filter(F.col(KEY) == F.lit(shipment_id))
+    return common.state_after(spark, folder, _first_files(spark, folder, n), shipment_id)
 
 
 def shipment_at_time(
@@ -79,11 +89,7 @@ def shipment_at_time(
 ) -> DataFrame:
     """One shipment's row of :func:`state_at_time`; only its events are
     folded."""
-    return state_ops.state_from_changes(
-        common.changes(spark, folder, shipment_id),
-        common.initial_state(spark, folder, shipment_id),
-        F.col("_last_updated") <= common.as_literal(t),
-    ).filter(F.col(KEY) == F.lit(shipment_id))
+    return common.state_after(spark, folder, F.col(LANDED_AT) <= common.as_literal(t), shipment_id)
 
 
 def restore_state(

@@ -56,8 +56,8 @@ def cluster_clean_events(
     return spark.read.schema(source.schema).parquet(dst)
 
 
-def cluster_current_state(spark: SparkSession, folder: str, n_files: int = MIN_FILES) -> DataFrame:
-    dst = session.scratch_dir(spark, "state_clustered")
-    state = common.final_state(spark, folder)
-    layout.cluster(state, dst, [KEY, "status"], n_files)
+def cluster_current_state(spark: SparkSession, folder: str, n_files: int | None = None) -> DataFrame:
+    src, dst = session.scratch_dir(spark, "state"), session.scratch_dir(spark, "state_clustered")
+    state = session.write_read_back(common.final_state(spark, folder), src)
+    layout.cluster(state, dst, [KEY, "status"], n_files or files_for(spark, src))
     return spark.read.schema(state.schema).parquet(dst)

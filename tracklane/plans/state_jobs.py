@@ -68,14 +68,14 @@ def guarded_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_table_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Stored state on the fixed schema, failing on NULL or duplicate keys;
-    an absent table gives an empty one."""
+    an absent table is created empty."""
     path = tables.table_path(folder, "shipment_state")
     try:
         stored = spark.read.parquet(path)
-    except Exception as exc:  # an absent table reads as empty
+    except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-        stored = state_ops.empty_state(spark)
+        stored = session.write_read_back(state_ops.empty_state(spark), path)
     return state_ops.enforce_state_schema(stored)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings applied to every session the jobs receive.  AQE re-plans joins and
 # coalesces small shuffle partitions at run time; skew-join splitting keeps a
@@ -62,8 +63,8 @@ def write_read_back(df, path: str, mode: str = "errorifexists", partition_by: st
     """
     writer = df.write.mode(mode)
     if partition_by:
-        # Gather each partition value into one task first: one file per
-        # value instead of one per value and task.
-        writer = df.repartition(partition_by).write.mode(mode).partitionBy(partition_by)
+        # Gather each partition value first, for few files per value; a
+        # value with very many rows is split over several tasks.
+        writer = df.hint("rebalance", F.col(partition_by)).write.mode(mode).partitionBy(partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

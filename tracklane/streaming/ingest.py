@@ -4,7 +4,7 @@ Each run resolves the schema (inferring only over newly landed files and
 widening the saved schema), then drains every file not yet ingested with an
 ``availableNow`` trigger and stops.  The stream's checkpoint records which
 files were read, so a rerun reads only new files and each file lands exactly
-once.  Malformed lines are kept with their text in ``_corrupt_record``.
+once.  Malformed and blank lines are kept with their text in ``_corrupt_record``.
 """
 
 from __future__ import annotations
@@ -33,23 +33,27 @@ def raw_stream(
     ``_corrupt_record``, ``_source_file``, ``_ingested_at`` and
     ``_landed_at`` (the landing file's modification time)."""
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    reader = (
-        spark.readStream.schema(with_corrupt)
-        .options(**STRICT_JSON)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        .option("maxFileAge", MAX_FILE_AGE)
-    )
+    options = {**STRICT_JSON, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.json(landing_dir)
-    return lines.select(
-        *[F.col(f.name) for f in schema.fields],
-        F.col(CORRUPT_COLUMN),
+    # Read as text, so that blank lines are rows too.
+    lines = reader.text(landing_dir).select(
+        "value",
+        F.from_json("value", with_corrupt, options).alias("_line"),
         F.col("_metadata.file_path").alias("_source_file"),
         (F.current_timestamp() if ingested_at is None else ingested_at).alias("_ingested_at"),
         F.col("_metadata.file_modification_time").alias("_landed_at"),
     )
+    return lines.select(
+        *[F.col("_line").getField(f.name).alias(f.name) for f in schema.fields],
+        F.when(F.col("_line").isNull(), F.col("value"))
+        .otherwise(F.col("_line").getField(CORRUPT_COLUMN))
+        .alias(CORRUPT_COLUMN),
+        "_source_file",
+        "_ingested_at",
+        "_landed_at",
+    )
 
 
 def ingest(
