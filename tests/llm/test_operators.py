@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import collections
+import gzip
+import hashlib
 import random
 import re
 import zlib
@@ -215,6 +217,25 @@ def test_page_text_keeps_the_article(spark):
     assert [found[10 + i] for i in range(4)] == [p[3:-4] for p in plain]
 
 
+def test_archived_bodies_are_decoded_and_headers_kept():
+    # made-up responses: chunked and compressed, with repeated fields and digests in several notations
+    page = "<p>grüße</p>".encode()
+    packed = gzip.compress(page)
+    chunks = b"5\r\n" + packed[:5] + b"\r\n%x;note\r\n" % len(packed[5:]) + packed[5:] + b"\r\n0\r\n\r\n"
+    fields = "Content-Type: text/html\r\nContent-Encoding: gzip\r\nTransfer-Encoding: chunked\r\nSet-Cookie: a\r\nSet-Cookie: b"
+    for body in (chunks, packed, page):
+        for claimed in ("sha256:" + hashlib.sha256(body).hexdigest(), web_archive.digest(body).lower(), "other:1", "md5:0"):
+            head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Payload-Digest: {claimed}\r\n\r\nHTTP/1.1 200 OK\r\n{fields}\r\n\r\n"
+            metadata, conversion = web_archive.derive_record(head.encode() + body)
+            assert conversion["content"] == "grüße" and conversion["refers_to"] is None
+            assert metadata["content"].count("source-set-cookie: ") == 2
+            assert f"source-warc-payload-digest: {claimed}\r\n" in metadata["content"]
+            assert ("fault: digest-mismatch" in metadata["content"]) == (claimed == "md5:0")
+    odd = "WARC/1.0\r\nWARC-Type: response\r\n\r\nHTTP/1.1 200 OK\r\nContent-Type: text/plain; charset={}\r\n\r\n\\ud800 a"
+    found = [web_archive.derive_record(odd.format(x).encode())[1] for x in ("idna", "unicode_escape", "none-such")]
+    assert all(r["content"].endswith(" a") for r in found) and len({r["record_id"] for r in found}) == 3
+
+
 def test_archive_records_refer_to_their_response(spark, scratch):
     # made-up archive records
     http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\n<p>café</p>".encode("latin-1")

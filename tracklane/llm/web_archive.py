@@ -12,6 +12,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,35 +24,75 @@ from tracklane.llm import html_blocks, storage
 COLUMNS = "record_type string, record_id string, refers_to string, target_uri string, digest string, content string, record string"
 _END = b"\r\n\r\n"
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
+_CHUNK = re.compile(rb"(?:\r\n)?([0-9A-Fa-f]{1,8})[ \t]*(?:;[^\r\n]*)?\r\n")
+_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
-def headers(block: bytes) -> tuple[str, dict[str, str]]:
-    """First line and fields of a header; names in lower case, folded lines joined."""
-    first, *lines = re.sub(rb"\r\n[ \t]+", b" ", block).split(b"\r\n")
+def headers(block: bytes) -> tuple[str, list[tuple[str, str]]]:
+    """First line and fields of a header, in order and with repeats; names in lower case, folded lines joined."""
+    first, *lines = re.sub(rb"\r?\n[ \t]+", b" ", block).splitlines() or [b""]
     pairs = (line.partition(b":") for line in lines if b":" in line)
-    return first.decode("utf-8", "replace"), {
-        k.strip().decode("latin-1").lower(): v.strip().decode("utf-8", "replace") for k, _, v in pairs
-    }
+    return first.decode("utf-8", "replace"), [
+        (k.strip().decode("latin-1").lower(), v.strip().decode("utf-8", "replace")) for k, _, v in pairs
+    ]
 
 
 def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def _belongs(claimed: str, *bodies: bytes) -> bool:
+    """Whether a digest, in hex or base 32, is that of one of the bodies; of an unknown algorithm, any is."""
+    name, _, value = claimed.partition(":")
+    name, value = name.strip().lower().replace("-", ""), value.strip().rstrip("=").lower()
+    if name not in _ALGORITHMS:
+        return True
+    found = [hashlib.new(name, body).digest() for body in bodies]
+    return any(value in (x.hex(), base64.b32encode(x).decode().rstrip("=").lower()) for x in found)
+
+
+def _join_chunks(body: bytes) -> bytes:
+    """A chunked body in one piece; one that is not chunked after all stays as it is."""
+    parts, at = [], 0
+    while at < len(body):
+        found = _CHUNK.match(body, at)
+        if found is None:
+            return body
+        size = int(found[1], 16)
+        if not size:
+            break
+        at = found.end() + size
+        parts.append(body[found.end() : at])
+        if body[at:] == b"\r\n":
+            break
+    return b"".join(parts)
+
+
+def _unpack(body: bytes, encoding: str) -> bytes:
+    """The body without gzip or deflate; archives often keep the header but store the plain body."""
+    if not re.search("gzip|deflate", encoding, re.I):
+        return body
+    try:
+        return zlib.decompressobj(47).decompress(body)  # 47: the largest window, gzip or zlib header
+    except zlib.error:
+        return body
+
+
 def _text(body: bytes, content_type: str) -> str:
     named = _CHARSET.search(content_type.encode()) or _CHARSET.search(body[:2048])
     try:
         page = body.decode(named[1].decode() if named else "utf-8", "replace")
-    except LookupError:
+    except (LookupError, UnicodeError):  # no such charset, or one that is not for texts
         page = body.decode("utf-8", "replace")
+    page = page.encode("utf-8", "replace").decode()  # no half characters
     if "html" in content_type.lower() or not content_type:
         return "\n".join(b.text for b in html_blocks.blocks(page))
     return page if content_type.lower().startswith("text/") else ""
 
 
-def _record(kind: str, source: dict[str, str], content_type: str, content: str) -> dict[str, str]:
+def _record(kind: str, source: dict[str, str], origin: str, content_type: str, content: str) -> dict[str, str]:
     source_id = source.get("warc-record-id", "")
-    name = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id} {kind}')}>"
+    name = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{origin} {kind}')}>"
     block = content.encode()
     fields = {
         "WARC-Type": kind,
@@ -75,10 +116,13 @@ def derive_record(record: bytes) -> list[dict[str, str]]:
     """Metadata and conversion record of one response; none for records of other types.
 
     A response that is cut short, or whose payload does not match its digest,
-    is still converted; its metadata record says so.
+    is still converted; its metadata record says so.  The metadata record lists
+    all fields of the HTTP header and the archive's own, the given digests
+    among them.  A response without an id of its own is known by its digest.
     """
     head, _, block = record.partition(_END)
-    version, source = headers(head)
+    version, archived = headers(head)
+    source = dict(archived)
     if not version.startswith("WARC/") or source.get("warc-type", "").lower() != "response":
         return []
     size = source.get("content-length", "")
@@ -87,16 +131,20 @@ def derive_record(record: bytes) -> list[dict[str, str]]:
         faults += ["truncated"] if len(block) < int(size) else []
         block = block[: int(size)]
     http, _, body = block.partition(_END)
-    status, fields = headers(http)
-    found = digest(body)
-    if source.get("warc-payload-digest", found) != found:
+    status, answered = headers(http)
+    fields = dict(answered)
+    whole = _join_chunks(body) if "chunked" in fields.get("transfer-encoding", "").lower() else body
+    if not _belongs(source.get("warc-payload-digest", ""), body, whole):
         faults.append("digest-mismatch")
-    lines = {"source-status": status, "source-payload-digest": found, "source-length": str(len(body))}
-    lines |= {f"source-{k}": v for k, v in fields.items()}
-    lines |= {"fault": ", ".join(faults)} if faults else {}
+    lines = [("source-status", status), ("source-payload-digest", digest(body)), ("source-length", str(len(body)))]
+    lines += [(f"source-{k}", v) for k, v in answered]
+    lines += [(f"source-{k}", v) for k, v in archived if k.startswith("warc-")]
+    lines += [("fault", ", ".join(faults))] if faults else []
+    origin = source.get("warc-record-id") or digest(record)
+    text = _text(_unpack(whole, fields.get("content-encoding", "")), fields.get("content-type", ""))
     return [
-        _record("metadata", source, "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in lines.items())),
-        _record("conversion", source, "text/plain; charset=utf-8", _text(body, fields.get("content-type", ""))),
+        _record("metadata", source, origin, "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in lines)),
+        _record("conversion", source, origin, "text/plain; charset=utf-8", text),
     ]
 
 
