@@ -27,6 +27,20 @@ def test_blank_and_malformed_lines_are_rows(spark, tmp_path):
     assert sorted(r._corrupt_record for r in rows if r._corrupt_record is not None) == ["", "  ", '{"event_id": ']
 
 
+def test_fields_that_differ_only_by_case_keep_their_values(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    paths = [str(tmp_path / name) for name in ("raw", "checkpoint", "schema")]
+    # made-up lines
+    (landing / "a.json").write_text('{"Status": "b", "status": "a", "dims": {"H": 2, "h": 1}}\n')
+    ingest.ingest(spark, str(landing), *paths)
+    (landing / "b.json").write_text('{"STATUS": "c", "status": "d"}\n')
+    ingest.ingest(spark, str(landing), *paths)
+    first, second = ingest.read_raw(spark, paths[0]).orderBy("status").collect()
+    assert (first.status, first.Status_2, first.STATUS_3, first.dims.asDict()) == ("a", "b", None, {"h": 1, "H_2": 2})
+    assert (second.status, second.Status_2, second.STATUS_3, second.dims) == ("d", None, "c", None)
+
+
 def test_ids_with_a_long_common_prefix_are_clustered(spark):
     ids = spark.range(20_000).selectExpr("concat('shipment-of-2025-', lpad(id * 7919 % 20000, 6, '0')) AS k", "id")
     path = session.scratch_dir(spark, "prefix")

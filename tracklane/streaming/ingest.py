@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tracklane import session
 from tracklane.schemas import INGEST_HINTS_DDL
-from tracklane.sources.landing import CORRUPT_COLUMN, STRICT_JSON, resolve_schema
+from tracklane.sources.landing import CORRUPT_COLUMN, STRICT_JSON, resolve_schema, stored_type
 
 # Files keep their landing time as modification time, which can be far in
 # the past when a backlog is replayed; never skip a file for its age.
@@ -31,8 +31,10 @@ def raw_stream(
 ) -> DataFrame:
     """Streaming DataFrame of landing lines decoded with ``schema``, plus
     ``_corrupt_record``, ``_source_file``, ``_ingested_at`` and
-    ``_landed_at`` (the landing file's modification time)."""
+    ``_landed_at`` (the landing file's modification time).  Fields whose names
+    differ only by case get columns of their own (see ``stored_type``)."""
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+    stored = stored_type(with_corrupt)
     options = {**STRICT_JSON, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
     reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
@@ -40,13 +42,13 @@ def raw_stream(
     # Read as text, so that blank lines are rows too.
     lines = reader.text(landing_dir).select(
         "value",
-        F.from_json("value", with_corrupt, options).alias("_line"),
+        F.from_json("value", with_corrupt, options).cast(stored).alias("_line"),
         F.col("_metadata.file_path").alias("_source_file"),
         (F.current_timestamp() if ingested_at is None else ingested_at).alias("_ingested_at"),
         F.col("_metadata.file_modification_time").alias("_landed_at"),
     )
     return lines.select(
-        *[F.col("_line").getField(f.name).alias(f.name) for f in schema.fields],
+        *[F.col("_line").getField(f.name).alias(f.name) for f in stored.fields[:-1]],
         F.when(F.col("_line").isNull(), F.col("value"))
         .otherwise(F.col("_line").getField(CORRUPT_COLUMN))
         .alias(CORRUPT_COLUMN),
