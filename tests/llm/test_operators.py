@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from tracklane.llm import (
     binary_packing,
+    html_blocks,
     language_scores,
     near_duplicates,
     page_text,
@@ -250,3 +251,16 @@ def test_archive_records_refer_to_their_response(spark, scratch):
     web_archive.write_archive(derived, scratch + "/archive")
     text = "".join(r.value for r in spark.read.text(scratch + "/archive", wholetext=True).collect())
     assert text.count("WARC/1.1\r\n") == 2 and text.endswith("\r\n\r\n")
+
+
+def test_marked_elements_end_without_closing_tags():
+    # made-up pages; HTML lets these elements stay open
+    article = "<article><p>Hello<p>world</article>"
+    for before in (
+        "<p class='notice'>old", "<ul><li class='share'>a<li>b</ul>", "<dl><dt class='ad'>a<dd>b</dl>", "<div><p class='ad'>a</div>",
+        "<table><tr><td class='ad'>a<td>b<tr><td>c</table>", "<div><span class='ad'>a</div>", "<head><title>t</title><body>",
+    ):
+        found = html_blocks.blocks(before + article)
+        assert [b.text for b in found if b.in_article and not b.marked] == ["Hello", "world"], before
+    found = html_blocks.blocks("<ul><li class='share'>a<ul><li>b</ul>c<li>d</ul><div class='ad'><div>e</div>f</div>g<article hidden>h</article>i")
+    assert [(b.text, b.marked) for b in found] == [(x, x in "abcefh") for x in "abcdefghi"]
