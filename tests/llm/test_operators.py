@@ -264,3 +264,15 @@ def test_marked_elements_end_without_closing_tags():
         assert [b.text for b in found if b.in_article and not b.marked] == ["Hello", "world"], before
     found = html_blocks.blocks("<ul><li class='share'>a<ul><li>b</ul>c<li>d</ul><div class='ad'><div>e</div>f</div>g<article hidden>h</article>i")
     assert [(b.text, b.marked) for b in found] == [(x, x in "abcefh") for x in "abcdefghi"]
+
+
+def test_site_text_is_found_on_large_hosts(spark):
+    storage.ship(spark)
+    # made-up pages: a notice on 30 of 3,000 pages of a host, and one page that stands there 600 times
+    notice, copied = " ".join(f"notice{k}" for k in range(12)), " ".join(f"copied{k}" for k in range(12))
+    own = [" ".join(f"own{i}x{k}" for k in range(12)) for i in range(3000)]
+    rows = [(i, f"http://a.example/{i}", f"<div>{notice}</div><p>{x}" if i % 100 == 0 else f"<p>{x}") for i, x in enumerate(own)]
+    rows += [(3000 + i, f"http://a.example/copy/{i}", f"<p>{copied}") for i in range(600)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(8)
+    found = {r.page_id: r.text for r in page_text.extract(frame).collect()}
+    assert found == {i: x for i, x in enumerate([*own, *[copied] * 600])}
