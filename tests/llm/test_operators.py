@@ -10,10 +10,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tracklane.llm import (
+    attention_model,
     binary_packing,
     html_blocks,
     language_scores,
@@ -205,6 +207,32 @@ def test_language_scores(docs, none):
     assert language_scores.score(none, tokens.vocabulary_path()).count() == 0
 
 
+def test_every_id_pair_counts():
+    # made-up counts: each id of a class, after an id that has no slot of its own
+    rng = np.random.default_rng(1)
+    stream = rng.integers(0, 40, 3000)
+    model = attention_model.train(stream, 300, steps=1)
+    model.slots[:] = 0
+    keys, n = np.unique(attention_model.class_keys(model, stream, np.array([0])), return_counts=True)
+    attention_model.set_counts(model, keys, n)
+    one, two = np.full(300, 7), np.arange(300)
+    together = np.bincount(stream[1:][stream[:-1] == 7], minlength=300)
+    after = np.bincount(model.classes, together)[model.classes]
+    inside = 10 ** attention_model.in_class(model, one, two, together, after)
+    used = np.unique(model.classes)
+    assert np.allclose(np.bincount(model.classes, inside)[used], 1, atol=1e-4)
+    # each slice deals a word once, however many documents have it
+    batch = pa.RecordBatch.from_pydict(
+        {
+            "doc_id": [1, 2, 3], "text": ["a b", "a", None], "held_out": [False, False, True], "score": [0.0] * 3,
+            "ids": [np.array(x, "<u2").tobytes() for x in ([0, 5, 6, 0], [0, 5, 0], [0, 0])],
+        }
+    )
+    packed, trained = language_scores._slice(batch, model.classes)
+    words = packed["items"] >= language_scores.WORD
+    assert sorted(trained[words]) == [1, 2, 2] and len(packed["pairs"]) == 5
+
+
 def test_page_text_keeps_the_article(spark):
     storage.ship(spark)
     # made-up pages

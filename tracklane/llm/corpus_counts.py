@@ -74,6 +74,13 @@ def deal(docs: DataFrame, items_of: Callable, parts: int, item_type: type) -> Da
     return docs.mapInArrow(run, DEALT)
 
 
+def by_part(items: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that brings the items of each part together, and where each part begins."""
+    part = (items % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    return order, np.searchsorted(part[order], np.arange(parts + 1))
+
+
 def frequencies(items: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
     """For every item, how often (or with what total weight) it stands in ``items``."""
     order = np.argsort(items)
