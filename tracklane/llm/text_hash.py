@@ -54,22 +54,13 @@ def text_buffer(texts) -> tuple[np.ndarray, np.ndarray]:
     return raw[starts[0] : starts[-1]], starts - starts[0]
 
 
-def words(texts, separators: tuple[int, ...] = WHITE_SPACE, beginnings: tuple[int, ...] = ()) -> tuple:
-    """Hash, first byte and end byte of every word, and each text's first word.
-
-    ``beginnings`` asks for a fifth result: for each number of bytes, the hash
-    of that much of every word's beginning (of the whole word if it is shorter).
-
-    Byte places count from the start of the batch; the last array has one more
-    entry than there are texts.
-    """
+def word_edges(texts, separators: tuple[int, ...] = WHITE_SPACE) -> tuple:
+    """The batch's bytes, which of them are in words, first and end byte of every word, and each text's first word."""
     raw, starts = text_buffer(texts)
     if not len(raw):
         none = np.zeros(0, np.int64)
-        empty = np.zeros(0, np.uint64), none, none, np.zeros(len(starts), np.int64)
-        return (*empty, [empty[0]] * len(beginnings)) if beginnings else empty
-    values, in_word = _tables(separators)
-    inside = in_word[raw]
+        return raw, np.zeros(0, bool), none, none, np.zeros(len(starts), np.int64)
+    inside = _tables(separators)[1][raw]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     heads = starts[:-1][starts[:-1] < len(raw)]
@@ -79,11 +70,28 @@ def words(texts, separators: tuple[int, ...] = WHITE_SPACE, beginnings: tuple[in
     stops[heads] = True
     stops = np.append(np.flatnonzero(stops), len(raw))
     end = stops[np.searchsorted(stops, first, side="right")]
+    return raw, inside, first, end, np.searchsorted(first, starts)
+
+
+def words(texts, separators: tuple[int, ...] = WHITE_SPACE, beginnings: tuple[int, ...] = ()) -> tuple:
+    """Hash, first byte and end byte of every word, and each text's first word.
+
+    ``beginnings`` asks for a fifth result: for each number of bytes, the hash
+    of that much of every word's beginning (of the whole word if it is shorter).
+
+    Byte places count from the start of the batch; the last array has one more
+    entry than there are texts.
+    """
+    raw, _, first, end, text_first = word_edges(texts, separators)
+    if not len(raw):
+        empty = np.zeros(0, np.uint64), first, end, text_first
+        return (*empty, [empty[0]] * len(beginnings)) if beginnings else empty
+    values = _tables(separators)[0]
     up, down = _powers(1 << max(20, int(len(raw)).bit_length()))
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(values[raw] * up[: len(raw)], out=sums[1:])
     hashes = mix((sums[end] - sums[first]) * down[first])
-    out = hashes, first, end, np.searchsorted(first, starts)
+    out = hashes, first, end, text_first
     if beginnings:
         cut = [mix((sums[np.minimum(first + k, end)] - sums[first]) * down[first] + np.uint64(k)) for k in beginnings]
         return (*out, cut)
