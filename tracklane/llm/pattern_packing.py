@@ -152,7 +152,8 @@ def pack(docs: DataFrame, vocabulary: str, key: str = "doc_id", capacity: int =
     is one token long.  Only documents longer than a sequence are cut.
     Repeated rows and rows without a key are packed like any other.
     """
-    rows = piece_rows(docs.select(key, "text"), vocabulary, capacity).select(key, F.explode("pieces").alias("p"))
+    # every document has a piece; a plain explode would filter on the pieces first and encode each text twice
+    rows = piece_rows(docs.select(key, "text"), vocabulary, capacity).select(key, F.explode_outer("pieces").alias("p"))
     rows = storage.store(rows.select(key, "p.*", F.monotonically_increasing_id().alias("_row")), "pieces")
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in rows.groupBy("length").count().collect():
