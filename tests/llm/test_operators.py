@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import gzip
 import hashlib
+import itertools
 import random
 import re
 import zlib
@@ -84,6 +85,34 @@ def test_quality_measures(docs, none):
     assert quality.keep_good(none).count() == 0
 
 
+def test_other_measures_and_verdicts(docs):
+    for r in quality.judge(docs, keep=["text"]).collect():
+        text = r["_row"].text or ""
+        assert r.word_chars == len("".join(SPACE.findall(text))) and r.n_symbols == len(re.findall(r"[#*$%&|<>]", text))
+        assert r.kept == (not r.base_failed and r.soft_failures <= (0 if r.host_rate > 0.5 else 1))
+
+
+def test_the_host_decides_about_doubtful_documents(spark):
+    """The same text, with one soft failure, is kept on an ordinary host and dropped on a bad one."""
+    storage.ship(spark)
+    fine, doubtful = " ".join(f"word{i}" for i in range(80)), " ".join(f"word{i} #" for i in range(60))
+    rows = [(f"host{h}", fine) for h in range(6) for _ in range(40)] + [("bad", "short")] * 40
+    frame = spark.createDataFrame([*rows, ("host1", doubtful), ("bad", doubtful), ("new", doubtful)], "source string, text string")
+    found = {r.host: r for r in quality.judge(frame).collect() if r["_row"].text == doubtful}
+    assert found["host1"].kept and not found["bad"].kept and not found["bad"].base_failed
+    assert 0 < found["host1"].host_rate < 0.1 and found["bad"].host_rate > 0.9
+    assert found["new"].host_rate < 1  # one document is little evidence
+
+
+def test_hosts_that_only_differ_by_chance_share_one_rate():
+    # made-up failures: every host draws from the same rate
+    draws = np.random.default_rng(3).binomial(10, 0.3, 5000) / 10
+    assert quality.prior(5000, draws.mean(), draws.var(), 0.1) > 100
+    rates = np.random.default_rng(3).beta(2, 3, 20000)
+    mixed = np.random.default_rng(4).binomial(50, rates) / 50
+    assert 4 < quality.prior(20000, mixed.mean(), mixed.var(), 1 / 50) < 6
+
+
 def test_shards_are_gapless_and_stable(docs, none):
     rows = sharding.assign(docs, shards=5).collect()
     slots = collections.defaultdict(list)
@@ -200,6 +229,24 @@ def test_toxic_words_are_learned(spark, none):
     assert toxicity.score(frame, unlabelled).filter("score >= 0.3").count() == 0
 
 
+def test_marginals_equal_all_ways_to_label():
+    """Odds of the chain against sums over every labelling of two short texts."""
+    rng = np.random.default_rng(2)
+    emission, transition = rng.normal(0, 1, 5), rng.normal(0, 1, 4)
+    first, last = np.array([0, 6]), np.array([5, 9])
+    inputs = toxicity._inputs(rng.uniform(0, 2, 10) * (rng.random(10) < 0.5), first, last)
+    found = toxicity._marginals(*toxicity._chain(inputs, first, last, emission, transition))
+    start, enter, leave, stay = transition
+    for a, b in zip(first, last + 1):
+        total, toxic = 0.0, np.zeros(b - a)
+        for ways in itertools.product([0, 1], repeat=int(b - a)):
+            value = ways[0] * start + sum(y * (emission @ inputs[:, a + t]) for t, y in enumerate(ways))
+            value += sum({(0, 1): enter, (1, 0): leave, (1, 1): stay}.get(pair, 0.0) for pair in zip(ways, ways[1:]))
+            total += np.exp(value)
+            toxic += np.exp(value) * np.array(ways)
+        assert np.allclose(found[a:b], toxic / total)
+
+
 def test_language_scores(docs, none):
     rows = language_scores.score(docs, tokens.vocabulary_path()).collect()
     assert len(rows) == len(_documents()) and all(r.score < 0 and r.base_score < 0 for r in rows)

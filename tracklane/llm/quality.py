@@ -107,12 +107,22 @@ def soft_failures(rules: Rules) -> Column:
     return sum((t.cast("int") for t in tests), F.lit(0))
 
 
+def prior(hosts: int, mean: float, spread: float, inverse: float) -> float:
+    """How many documents the beta prior of host failure rates weighs.
+
+    The rates of small hosts scatter even if all hosts are alike: by
+    mean * (1 - mean) / documents.  Only the spread beyond that tells hosts
+    apart.  Without any, the prior outweighs every host.
+    """
+    noise = mean * (1 - mean) * inverse
+    between = (spread * hosts / (hosts - 1) - noise) if hosts > 1 else 0.0
+    return max(mean * (1 - mean) / between - 1, 1e-6) if between > 1e-12 else 1e12
+
+
 def host_rates(measured: DataFrame, host: str = "host") -> DataFrame:
     """Per host: documents, failures, and the failure rate shrunk towards all hosts.
 
-    The prior's two parameters come from the mean and the variance of the
-    hosts' rates.  Hosts that all fail alike carry no information about each
-    other's spread; the prior then weighs as much as an average host.
+    The prior is fitted to the mean and the spread of the hosts' rates.
     """
     hosts = measured.groupBy(host).agg(
         F.count(F.lit(1)).alias("n_docs"), F.sum((F.col("base_failed") | (F.col("soft_failures") > 0)).cast("long")).alias("n_failed")
@@ -120,12 +130,12 @@ def host_rates(measured: DataFrame, host: str = "host") -> DataFrame:
     hosts = storage.store(hosts, "host-failures")
     rate = F.col("n_failed") / F.col("n_docs")
     fit = hosts.agg(
-        F.avg(rate).alias("mean"), F.var_pop(rate).alias("spread"), F.avg(F.col("n_docs")).alias("size")
+        F.count(F.lit(1)), F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("n_docs"))
     ).first()
-    mean = min(max(fit["mean"] or 0.0, 1e-6), 1 - 1e-6)
-    strength = mean * (1 - mean) / fit["spread"] - 1 if fit["spread"] else 0.0
-    strength = strength if 0 < strength < (fit["size"] or 1.0) else (fit["size"] or 1.0)
-    return hosts.withColumn("host_rate", (F.col("n_failed") + mean * strength) / (F.col("n_docs") + strength))
+    if not fit[0]:
+        return hosts.withColumn("host_rate", F.lit(0.0))
+    strength = prior(*fit)
+    return hosts.withColumn("host_rate", (F.col("n_failed") + fit[1] * strength) / (F.col("n_docs") + strength))
 
 
 def judge(docs: DataFrame, host: str = "source", keep: list[str] | None = None, rules: Rules = Rules()) -> DataFrame:

@@ -23,6 +23,8 @@ from tracklane.sources import tables
 
 # texts can be long: a batch of them must fit into a worker several times
 ROWS_PER_BATCH = 1_000
+# a writer holds one row group in memory, and every task of an executor has a writer
+ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 
 @lru_cache(maxsize=1)
@@ -52,7 +54,7 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once and return the written table; Spark knows its size,
     so later joins broadcast it only when it is small enough."""
     path = session.scratch_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(**{"compression": "zstd", "parquet.block.size": ROW_GROUP_BYTES}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -28,7 +28,6 @@ THRESHOLD = 0.3
 HELD_OUT = 2
 TOXIC_SAMPLE = 2_500
 CLEAN_SAMPLE = 5_000
-CHAIN_TOKENS = 1_000_000
 BEGINNINGS = (4, 5, 6)
 SLICE_BYTES = 2_000_000
 SPAN_PROBABILITY = 0.5
@@ -116,23 +115,42 @@ def _marginals(forward: np.ndarray, backward: np.ndarray, own: np.ndarray) -> np
     return odds / (1 + odds)
 
 
-def _fit_chain(inputs: np.ndarray, labels: np.ndarray, first: np.ndarray, last: np.ndarray, rounds: int = 40):
-    """Gradient ascent on the likelihood of the token labels."""
+def _pair_sums(labels: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """How often a span begins, ends and goes on inside a text."""
+    one, two = labels[at - 1], labels[at]
+    return np.array([((1 - one) * two).sum(), (one * (1 - two)).sum(), (one * two).sum()])
+
+
+def _expected(inputs: np.ndarray, first: np.ndarray, last: np.ndarray, at: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The sums that the weights predict for one slice of texts."""
+    forward, backward, own = _chain(inputs, first, last, weights[:5], weights[5:])
+    p = _marginals(forward, backward, own)
+    a, g = forward[at - 1], backward[at]
+    enter, leave, stay = np.exp(weights[6:])
+    total = 1 + enter * g + leave * a + stay * a * g
+    return np.concatenate([inputs @ p, [p[first].sum(), (enter * g / total).sum(), (leave * a / total).sum(), (stay * a * g / total).sum()]])
+
+
+def _fit_chain(slices: list[tuple], rounds: int = 40):
+    """Gradient ascent on the likelihood of the token labels, added up slice by slice.
+
+    A slice is the strength and label of its tokens and each text's first and last one.
+    """
     weights = np.array([-4.0, 1.0, 0.0, 0.0, 0.0, -1.0, -1.0, -1.0, 0.0])
     moment, square = np.zeros_like(weights), np.zeros_like(weights)
-    follows = np.ones(len(labels), bool)
-    follows[first] = False
-    at = np.flatnonzero(follows)
-    observed = np.concatenate([inputs @ labels, [labels[first].sum()]])
-    pairs = [((1 - labels[at - 1]) * labels[at]).sum(), (labels[at - 1] * (1 - labels[at])).sum(), (labels[at - 1] * labels[at]).sum()]
+    observed, marked, follows = np.zeros_like(weights), 0.0, []
+    for strength, labels, first, last in slices:
+        after = np.ones(len(labels), bool)
+        after[first] = False
+        follows.append(np.flatnonzero(after))
+        sums = _inputs(strength, first, last) @ labels, [labels[first].sum()], _pair_sums(labels, follows[-1])
+        observed += np.concatenate(sums)
+        marked += labels.sum()
     for step in range(1, rounds + 1):
-        forward, backward, own = _chain(inputs, first, last, weights[:5], weights[5:])
-        p = _marginals(forward, backward, own)
-        a, g = forward[at - 1], backward[at]
-        enter, leave, stay = np.exp(weights[6:])
-        total = 1 + enter * g + leave * a + stay * a * g
-        expected = np.concatenate([inputs @ p, [p[first].sum(), (enter * g / total).sum(), (leave * a / total).sum(), (stay * a * g / total).sum()]])
-        gradient = (np.concatenate([observed, pairs]) - expected) / max(1.0, labels.sum()) - 0.01 * weights
+        expected = np.zeros_like(weights)
+        for (strength, _, first, last), at in zip(slices, follows):
+            expected += _expected(_inputs(strength, first, last), first, last, at, weights)
+        gradient = (observed - expected) / max(1.0, marked) - 0.01 * weights
         moment, square = 0.9 * moment + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         weights = weights + 0.2 * (moment / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return weights[:5], weights[5:]
@@ -204,20 +222,16 @@ def _train(rows: pa.Table | None, counts: dict[int, int]) -> Model:
     keys, strengths = _telling(features)
 
     del features
-    inputs, marks, begins, at = [], [], [], 0
+    slices = []
     for hashes, cuts, first, label in parts:
         s = _strengths(hashes, cuts, keys, strengths)
         starts = first[:-1][np.diff(first) > 0]
-        if len(s) and at < CHAIN_TOKENS:
-            inputs.append(_inputs(s, starts, np.append(starts[1:], len(s)) - 1))
-            marks.append((s > 0) & np.repeat(label, np.diff(first)))
-            begins.append(starts + at)
-            at += len(s)
-    if not at:
+        if len(s):
+            marks = (s > 0) & np.repeat(label, np.diff(first))
+            slices.append((s, marks.astype(float), starts, np.append(starts[1:], len(s)) - 1))
+    if not slices:
         return Model(keys, strengths, np.array([-4.0, 0, 0, 0, 0]), np.zeros(4), np.array([-4.0, 0, 0, 0]))
-    begins = np.concatenate(begins)
-    ends = np.append(begins[1:], at) - 1
-    emission, transition = _fit_chain(np.concatenate(inputs, axis=1), np.concatenate(marks).astype(float), begins, ends)
+    emission, transition = _fit_chain(slices)
     model = Model(keys, strengths, emission, transition, np.zeros(4))
     x = np.concatenate([_document_inputs(_tag(model, h, c, f), f) for h, c, f, _ in parts], axis=1)
     share = {t: counts.get(int(t), 0) / max(1, (toxic == t).sum()) for t in (True, False)}
@@ -265,7 +279,10 @@ def hits_follow(t: int, p: np.ndarray, first: np.ndarray, doc: int) -> bool:
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``score`` (0 to 1) and ``spans``, the toxic byte ranges of the text."""
+    """``docs`` with ``score`` (0 to 1) and ``spans``, the toxic byte ranges of the text.
+
+    Columns of ``docs`` with these names are replaced.
+    """
 
     @F.arrow_udf(RESULT)
     def judge(texts: pa.Array) -> pa.Array:
