@@ -67,3 +67,35 @@ def test_past_states_read_only_their_files_and_match_the_change_table(spark, job
     common.store_changes(spark, folder, stored)
     expected = job(spark, folder, changes_path=stored)
     assert sorted(map(str, found.collect())) == sorted(map(str, expected.select(*found.columns).collect()))
+
+
+def test_times_stay_text_when_numbers_come_first(spark, tmp_path):
+    """Made-up landing files: the first has only numeric times, the second text."""
+    landing, paths = tmp_path / "landing", [str(tmp_path / p) for p in ("raw", "ckpt", "schema")]
+    landing.mkdir()
+    (landing / "a.json").write_text('{"event_id": "1", "event_timestamp": 1750000000}\n')
+    ingest.ingest(spark, str(landing), *paths)
+    (landing / "b.json").write_text('{"event_id": "2", "event_timestamp": "2025-06-02T10:00:00"}\n')
+    ingest.ingest(spark, str(landing), *paths)
+    rows = ingest.read_raw(spark, paths[0]).orderBy("event_id").collect()
+    assert [r.event_timestamp for r in rows] == ["1750000000", "2025-06-02T10:00:00"]
+
+
+def test_a_file_that_lands_while_the_schema_is_resolved_keeps_its_fields(spark, tmp_path, monkeypatch):
+    """Made-up landing files: the second, with a new field, lands right after the first look at the schema."""
+    landing, paths = tmp_path / "landing", [str(tmp_path / p) for p in ("raw", "ckpt", "schema")]
+    landing.mkdir()
+    (landing / "a.json").write_text('{"event_id": "1"}\n')
+    resolve = ingest.resolve_schema
+
+    def slow(*args):
+        schema = resolve(*args)
+        (landing / "b.json").write_text('{"event_id": "2", "note": "new"}\n')
+        return schema
+
+    monkeypatch.setattr(ingest, "resolve_schema", slow)
+    ingest.ingest(spark, str(landing), *paths)
+    monkeypatch.undo()
+    ingest.ingest(spark, str(landing), *paths)
+    rows = ingest.read_raw(spark, paths[0]).orderBy("event_id").collect()
+    assert [(r.event_id, r.note) for r in rows] == [("1", None), ("2", "new")]

@@ -103,6 +103,7 @@ def json_raw_with_lineage(raw: DataFrame) -> DataFrame:
         raw.withColumn(LANDING_FILE, F.element_at(F.split("_source_file", "/"), -1))
         .withColumn(LINE_NO, F.lit(None).cast("int"))
         .withColumn(LANDED_AT, F.col("_landed_at"))
+        .drop(ingest.BATCH)
     )
 
 

@@ -32,8 +32,11 @@ DEADLINE = "estimated_delivery_ts_parsed"
 
 KEY = "shipment_id"
 
-# Type hints for the landing JSON: these win over inferred types.
-INGEST_HINTS_DDL = "weight_kg FLOAT, event_id STRING, shipment_id STRING"
+# Type hints for the landing JSON: these win over inferred types.  Times are
+# text even if the first files hold only numbers: later ones may not.
+INGEST_HINTS_DDL = (
+    "weight_kg FLOAT, event_id STRING, shipment_id STRING, event_timestamp STRING, estimated_delivery_ts STRING"
+)
 
 # The current-state table: one row per shipment, key never NULL.
 STATE_SCHEMA = T.StructType(
