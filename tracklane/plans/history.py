@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklane import session
-from tracklane.operators import scan
+from tracklane.operators import retention, scan
 from tracklane.operators import sla as sla_ops
 from tracklane.operators import state as state_ops
 from tracklane.plans import common
@@ -101,6 +101,23 @@ def restore_state(
     return session.write_read_back(state_at_version(spark, folder, n), path)
 
 
+def expire_state_history(
+    spark: SparkSession, folder: str, keep_from=None, changes_path: str | None = None, dst: str | None = None
+) -> DataFrame:
+    """Store the state history without what only states before ``keep_from``
+    need (default: seven days before the latest landing)."""
+    if keep_from is None:
+        keep_from = common.latest_landing(spark, folder) - 7 * state_ops.DAY_MICROS
+    history = retention.whole_history(
+        common.changes(spark, folder, changes_path=changes_path), common.initial_state(spark, folder)
+    )
+    path = dst or session.scratch_dir(spark, "state_history")
+    stored = session.write_read_back(
+        retention.expire(history, common.as_literal(keep_from)), path, partition_by="batch_id"
+    )
+    return stored.select(*retention.HISTORY_COLUMNS)
+
+
 def dispute_state_lookup(spark: SparkSession, folder: str, changes_path: str | None = None) -> DataFrame:
     """Each dispute answered with the state of its shipment as known at the
     disputed time (exact-text key match)."""

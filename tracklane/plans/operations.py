@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklane.functions import hours_until
-from tracklane.operators import scan
+from tracklane.operators import journeys, scan, transit
 from tracklane.plans import common, sql
 from tracklane.plans.reports import clock
 from tracklane.schemas import DEADLINE, EVENT_TIME, KEY, LANDED_AT, LINE_NO
@@ -131,6 +131,21 @@ def stale_active_shipments(
     )
 
 
+def lane_transit_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from creation to delivery per lane and service level."""
+    return transit.lane_times(transit.transits(common.clean_log(spark, folder)))
+
+
+def adjusted_carrier_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean delivery hours per carrier, plain and as if all had carried the same parcels."""
+    return transit.adjusted_hours(common.materialize(transit.transits(common.clean_log(spark, folder)), "transits"))
+
+
+def shipment_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    """The steps of every shipment's journey."""
+    return journeys.steps(common.clean_log(spark, folder))
+
+
 # Expected-result SQL (DuckDB) stating what the exact reports return, used by the tests.
 
 STALE_ACTIVE_SHIPMENTS_SQL = f"""WITH {sql.FINAL_STATE_CTE},
