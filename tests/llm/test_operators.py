@@ -13,8 +13,10 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tests.conftest import data_dir
 from tracklane.llm import (
     attention_model,
     binary_packing,
@@ -351,3 +353,44 @@ def test_site_text_is_found_on_large_hosts(spark):
     frame = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(8)
     found = {r.page_id: r.text for r in page_text.extract(frame).collect()}
     assert found == {i: x for i, x in enumerate([*own, *[copied] * 600])}
+
+
+def test_articles_are_found_without_their_tags(spark):
+    """The same pages with plain containers instead of article and main give the same text."""
+    pages = storage.read(spark, data_dir("sf0.01"), "pages")
+    plain = pages.withColumn("html", F.regexp_replace("html", r"<(/?)(article|main)\b", "<$1div"))
+    assert plain.filter("html LIKE '%<article%'").isEmpty()
+    texts = lambda frame: {r.page_id: r.text for r in page_text.extract(frame).collect()}
+    found = texts(pages)
+    assert texts(plain) == found and any(found.values())
+
+
+def test_ids_that_name_a_topic_stay_in_the_article():
+    page = "<article><h2 id='search-trees'>A</h2><section id='related-work'><p>B</section><div id='related-posts'>C</div><p id='share'>D</article>"
+    assert [(b.text, b.marked) for b in html_blocks.blocks(page)] == [("A", False), ("B", False), ("C", True), ("D", True)]
+
+
+def test_no_pages(spark):
+    storage.ship(spark)
+    assert page_text.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_repeated_passages_equal_a_plain_count(spark):
+    """Made-up pages without marked articles: blocks drawn from a pool of own, quoted and site-wide passages."""
+    storage.ship(spark)
+    rng = random.Random(9)
+    passage = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(rng.randint(9, 30)))
+    site = [passage() for _ in range(12)]
+    pages = {}
+    for k in range(120):
+        around = rng.sample(site, 2)
+        pages[k] = [around[0], *[passage() for _ in range(3)], rng.choice(site), passage(), around[1]]
+    rows = [(k, f"http://{'ab'[k % 2]}.example/{k}", "".join(f"<div>{b}</div>" for b in blocks)) for k, blocks in pages.items()]
+    seen = collections.defaultdict(set)
+    for k, blocks in pages.items():
+        for b in blocks:
+            seen[k % 2, b].add(k)
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    for r in page_text.extract(frame).collect():
+        own = [i for i, b in enumerate(pages[r.page_id]) if len(seen[r.page_id % 2, b]) < page_text.MIN_PAGES]
+        assert r.text == "\n".join(pages[r.page_id][own[0] : own[-1] + 1])

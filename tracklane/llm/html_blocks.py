@@ -30,6 +30,8 @@ MARKS = frozenset(
     "notices popup promo promoted promotion recommended related replies reply search share sharing sidebar signup "
     "social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+# words that may stand beside them in an id, as in "related-posts"; other ids, as "related-work", name a topic
+BESIDE = frozenset("area bar block box button buttons container form links list posts section top bottom".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # elements whose nesting tells where one without a closing tag ends
 NESTED = (BLOCKS | {"td", "th"}) - {"body", "head", "html"}
@@ -42,10 +44,15 @@ SIBLINGS = {
 }
 
 
+# elements that only shape the text of the element around them
+TEXT = frozenset("p pre blockquote h1 h2 h3 h4 h5 h6 hr ul ol li dl dt dd dir figure figcaption center address".split())
+
+
 class Block(NamedTuple):
     text: str
     in_article: bool
     marked: bool
+    container: int = 0  # number of the section, table or the like that it stands in
 
 
 class _Open:
@@ -55,6 +62,8 @@ class _Open:
         self.names: list[str] = []
         self.nearest: list[int] = []  # for each, the innermost one up to it that is not just a div or an address
         self.places: dict[str, list[int]] = defaultdict(list)
+        self.containers: list[int] = [0]  # for each, the innermost one up to it that is not TEXT
+        self.started = 0
 
     def _last(self, *names: str) -> int:
         return max(self.places[n][-1] if self.places[n] else -1 for n in names)
@@ -63,6 +72,7 @@ class _Open:
         while len(self.names) > size:
             self.places[self.names.pop()].pop()
             self.nearest.pop()
+            self.containers.pop()
 
     def start(self, name: str) -> int:
         """Open an element; the number of elements around it."""
@@ -81,6 +91,8 @@ class _Open:
             return at
         self.nearest.append(at if name not in ("div", "address") else self.nearest[-1] if at else -1)
         self.places[name].append(at)
+        self.started += 1
+        self.containers.append(self.containers[-1] if name in TEXT else self.started)
         self.names.append(name)
         return at
 
@@ -108,7 +120,8 @@ def _is_marked(name: str, attributes: str, in_article: bool) -> bool:
         if key == "style" and "display:none" in value.replace(" ", ""):
             return True
         if key in ("class", "id", "role") and name not in ("body", "head", "html", "article", "main"):
-            if not MARKS.isdisjoint(_LETTERS.findall(value)):
+            words = set(_LETTERS.findall(value))
+            if words & MARKS and (key != "id" or not in_article or words <= MARKS | BESIDE):
                 return True
     return False
 
@@ -129,7 +142,7 @@ def blocks(page: str) -> list[Block]:
     def close() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(words))).strip()
         if text:
-            out.append(Block(text, article > 0, marked))
+            out.append(Block(text, article > 0, marked, around.containers[-1]))
         words.clear()
 
     for tag in _TAG.finditer(page):
