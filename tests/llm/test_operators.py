@@ -256,11 +256,26 @@ def test_language_scores(docs, none):
     assert language_scores.score(none, tokens.vocabulary_path()).count() == 0
 
 
+def test_word_baseline_equals_a_plain_count(docs):
+    held_out = lambda key: key is not None and zlib.crc32(str(key).encode()) % 10 == 0
+    words = {(k, t): [*SPACE.findall(_lower(t)), None] for k, t, *_ in _documents()}
+    count = collections.Counter(w for k, t, *_ in _documents() if not held_out(k) for w in words[k, t])
+    total, distinct = sum(count.values()), len(count)
+    want = sorted(
+        (str(k), held_out(k), len(words[k, t]), sum(count[w] > 0 for w in words[k, t]), total,
+         round(sum(np.log10((count[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in words[k, t]), 6))
+        for k, t, *_ in _documents()
+    )
+    rows = language_scores.score(docs, tokens.vocabulary_path()).collect()
+    assert sorted((str(r.doc_id), r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in rows) == want
+
+
 def test_every_id_pair_counts():
     # made-up counts: each id of a class, after an id that has no slot of its own
     rng = np.random.default_rng(1)
-    stream = rng.integers(0, 40, 3000)
-    model = attention_model.train(stream, 300, steps=1)
+    stream, top = rng.integers(0, 40, 3000), np.arange(10)
+    keys = attention_model.context_keys(stream, np.array([0]), top, 300)
+    model = attention_model.begin(np.bincount(keys, minlength=300 * 22).reshape(300, 22), stream)
     model.slots[:] = 0
     keys, n = np.unique(attention_model.class_keys(model, stream, np.array([0])), return_counts=True)
     attention_model.set_counts(model, keys, n)
@@ -270,16 +285,24 @@ def test_every_id_pair_counts():
     inside = 10 ** attention_model.in_class(model, one, two, together, after)
     used = np.unique(model.classes)
     assert np.allclose(np.bincount(model.classes, inside)[used], 1, atol=1e-4)
-    # each slice deals a word once, however many documents have it
-    batch = pa.RecordBatch.from_pydict(
-        {
-            "doc_id": [1, 2, 3], "text": ["a b", "a", None], "held_out": [False, False, True], "score": [0.0] * 3,
-            "ids": [np.array(x, "<u2").tobytes() for x in ([0, 5, 6, 0], [0, 5, 0], [0, 0])],
-        }
-    )
-    packed, trained = language_scores._slice(batch, model.classes)
-    words = packed["items"] >= language_scores.WORD
-    assert sorted(trained[words]) == [1, 2, 2] and len(packed["pairs"]) == 5
+
+
+def test_every_text_gives_windows_to_learn_from():
+    lengths = np.array([2, 30, 33, 1000])
+    at = attention_model.windows(np.cumsum(lengths) - lengths, lengths)
+    owner = np.searchsorted(np.cumsum(lengths), at, side="right")
+    assert set(owner) == {0, 1, 2, 3} and (owner == 3).sum() == 1 + (1000 - attention_model.SPAN) // attention_model.WINDOW_EVERY
+
+
+def test_learning_lowers_the_loss():
+    """Made-up ids in which every third one repeats the one before last: more steps predict them better."""
+    rng = np.random.default_rng(6)
+    stream = rng.integers(0, 30, 6000)
+    stream[2::3] = stream[0::3]
+    keys = attention_model.context_keys(stream, np.array([0]), np.arange(30), 30)
+    model = attention_model.begin(np.bincount(keys, minlength=30 * 62).reshape(30, 62), stream)
+    loss = lambda m: -attention_model.score(m, stream, np.array([0]), np.array([len(stream)]))[0]
+    assert loss(attention_model.warm_up(model, stream, 200)) < 0.95 * loss(model)
 
 
 def test_page_text_keeps_the_article(spark):
