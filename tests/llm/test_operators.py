@@ -417,3 +417,17 @@ def test_repeated_passages_equal_a_plain_count(spark):
     for r in page_text.extract(frame).collect():
         own = [i for i, b in enumerate(pages[r.page_id]) if len(seen[r.page_id % 2, b]) < page_text.MIN_PAGES]
         assert r.text == "\n".join(pages[r.page_id][own[0] : own[-1] + 1])
+
+
+def test_bodies_in_parts_without_header_or_unreadable():
+    """Made-up responses: gzip in two parts, deflate with and without its header, and bytes that are no text."""
+    page, bare = "<p>grüße</p>".encode() * 3, zlib.compressobj(wbits=-15)
+    cases = [
+        ("gzip", gzip.compress(page[:9]) + gzip.compress(page[9:]), True), ("deflate", zlib.compress(page), True),
+        ("deflate", bare.compress(page) + bare.flush(), True), ("gzip", page, True), ("br", page, True), ("br", b"\x8b\x02\x80\xff\x00", False),
+    ]
+    for encoding, body, readable in cases:
+        head = f"WARC/1.0\r\nWARC-Type: response\r\n\r\nHTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: {encoding}\r\n\r\n"
+        metadata, conversion = web_archive.derive_record(head.encode() + body)
+        assert conversion["content"] == ("grüße\ngrüße\ngrüße" if readable else "")
+        assert ("unreadable-encoding" in metadata["content"]) == (not readable)

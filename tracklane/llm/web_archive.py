@@ -68,14 +68,37 @@ def _join_chunks(body: bytes) -> bytes:
     return b"".join(parts)
 
 
-def _unpack(body: bytes, encoding: str) -> bytes:
-    """The body without gzip or deflate; archives often keep the header but store the plain body."""
-    if not re.search("gzip|deflate", encoding, re.I):
+def _inflate(body: bytes, window: int) -> bytes | None:
+    """All compressed parts of a body, one after another; of a part that is cut short, what is there."""
+    out = []
+    while body:
+        part = zlib.decompressobj(window)
+        try:
+            out.append(part.decompress(body))
+        except zlib.error:
+            return b"".join(out) if out else None
+        body = part.unused_data
+    return b"".join(out)
+
+
+def _unpack(body: bytes, encoding: str) -> bytes | None:
+    """The body without its content encoding; None if it cannot be read.
+
+    Archives often keep the header but store the plain body, so what is no
+    compressed data stays as it is if it is text.
+    """
+    names = {n.strip().lower() for n in encoding.split(",")} - {"", "identity"}
+    if not names or not body:
         return body
+    if names <= {"gzip", "x-gzip", "deflate"}:
+        found = _inflate(body, 47)  # 47: the largest window, gzip or zlib header
+        if found is None and "deflate" in names:
+            found = _inflate(body, -15)  # some servers leave the header out
+        return body if found is None else found
     try:
-        return zlib.decompressobj(47).decompress(body)  # 47: the largest window, gzip or zlib header
-    except zlib.error:
-        return body
+        return body if "\0" not in body.decode() else None
+    except UnicodeDecodeError:
+        return None
 
 
 def _text(body: bytes, content_type: str) -> str:
@@ -116,7 +139,8 @@ def derive_record(record: bytes) -> list[dict[str, str]]:
     """Metadata and conversion record of one response; none for records of other types.
 
     A response that is cut short, or whose payload does not match its digest,
-    is still converted; its metadata record says so.  The metadata record lists
+    is still converted; its metadata record says so.  One in an encoding that
+    cannot be read, such as Brotli, has an empty conversion and says so, too.  The metadata record lists
     all fields of the HTTP header and the archive's own, the given digests
     among them.  A response without an id of its own is known by its digest.
     """
@@ -136,12 +160,15 @@ def derive_record(record: bytes) -> list[dict[str, str]]:
     whole = _join_chunks(body) if "chunked" in fields.get("transfer-encoding", "").lower() else body
     if not _belongs(source.get("warc-payload-digest", ""), body, whole):
         faults.append("digest-mismatch")
+    plain = _unpack(whole, fields.get("content-encoding", ""))
+    if plain is None:
+        faults.append("unreadable-encoding")
     lines = [("source-status", status), ("source-payload-digest", digest(body)), ("source-length", str(len(body)))]
     lines += [(f"source-{k}", v) for k, v in answered]
     lines += [(f"source-{k}", v) for k, v in archived if k.startswith("warc-")]
     lines += [("fault", ", ".join(faults))] if faults else []
     origin = source.get("warc-record-id") or digest(record)
-    text = _text(_unpack(whole, fields.get("content-encoding", "")), fields.get("content-type", ""))
+    text = _text(plain or b"", fields.get("content-type", ""))
     return [
         _record("metadata", source, origin, "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in lines)),
         _record("conversion", source, origin, "text/plain; charset=utf-8", text),
