@@ -202,6 +202,7 @@ def test_packing_keeps_every_token(docs, none):
     assert len(places) <= 1.1 * total / 1024 + 1
     back = collections.defaultdict(dict)
     for r in binary_packing.pack_rows(docs, path).collect():
+        assert len(r.ids) == binary_packing.ROW_LENGTH and set(r.ids[r.cumulative_lengths[-1] :]) <= {tokens.END_OF_TEXT}
         for key, start, a, b in zip(r.doc_ids, r.starts, r.cumulative_lengths, r.cumulative_lengths[1:]):
             back[key][start] = r.ids[a:b]
     assert all([i for start in sorted(back[k]) for i in back[k][start]] == ids[k] for k in ids)

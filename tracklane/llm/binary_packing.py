@@ -90,7 +90,7 @@ def _pack_buffer(keys: list, ids: list[np.ndarray], capacity: int) -> Iterator[p
                 [a for _, _, a, _ in chosen],
                 [0, *ends.tolist()],
                 [0, *ends[:-1].tolist()],
-                np.concatenate([ids[d][a:b] for d, _, a, b in chosen]),
+                np.concatenate([*[ids[d][a:b] for d, _, a, b in chosen], np.full(capacity - ends[-1], tokens.END_OF_TEXT, np.int32)]),
             )
             for column, value in zip(out, values):
                 column.append(value)
@@ -100,7 +100,7 @@ def _pack_buffer(keys: list, ids: list[np.ndarray], capacity: int) -> Iterator[p
 
 
 def pack_rows(docs: DataFrame, vocabulary: str, key: str = "doc_id", capacity: int = ROW_LENGTH) -> DataFrame:
-    """Rows of at most ``capacity`` ids with what is in them.
+    """Rows of ``capacity`` ids with what is in them; the rest of a row is filled up with closing ids.
 
     ``doc_ids``, ``pieces`` and ``starts`` name each segment's document, the
     number of the piece and its first token there, so a cut document can be
