@@ -162,6 +162,19 @@ def sla_backtest_hourly(
     )
 
 
+def breach_warnings(
+    spark: SparkSession, folder: str, start: dt.datetime = BACKTEST_START, changes_path: str | None = None
+) -> DataFrame:
+    """Every deadline missed since ``start``, with the time the always-on
+    monitor first warned of it and the time a nightly run would have."""
+    initial = common.initial_state(spark, folder)
+    versions = sla_ops.state_versions(common.changes(spark, folder, changes_path=changes_path), initial)
+    rows = common.clean_log(spark, folder).select(KEY, "status", EVENT_TIME)
+    delivered = rows.unionByName(initial.select(KEY, "status", EVENT_TIME)).filter(F.col("status") == "DELIVERED")
+    begins = int(start.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    return sla_ops.breach_warnings(versions, delivered, begins, common.latest_landing(spark, folder))
+
+
 def late_events_ignored(spark: SparkSession, folder: str) -> DataFrame:
     """Clean events that change nothing when their file is applied: the
     shipment already holds an equal or newer event (or a stored row with no
