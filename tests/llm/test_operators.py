@@ -271,6 +271,13 @@ def test_word_baseline_equals_a_plain_count(docs):
     assert sorted((str(r.doc_id), r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in rows) == want
 
 
+def test_texts_come_back_from_their_ids():
+    texts = [t or "" for _, t, *_ in _documents()] + ["<|endoftext|> in a text", "e\u0301 \U0001F600\u200d \u00a0\x00 \r\n\t", "  "]
+    path = tokens.vocabulary_path()
+    ids = [np.frombuffer(x, "<u4") for x in tokens.encoder(path).encode(texts)]
+    assert tokens.texts_of(path, np.concatenate(ids), np.array([len(x) for x in ids])).to_pylist() == texts
+
+
 def test_every_id_pair_counts():
     # made-up counts: each id of a class, after an id that has no slot of its own
     rng = np.random.default_rng(1)

@@ -12,6 +12,7 @@ import os
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 END_OF_TEXT = 2
 VOCABULARY = "byte_bpe_50k.json"
@@ -31,6 +32,25 @@ def _printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(other)}
 
 
+@lru_cache(maxsize=2)
+def _pieces(path: str) -> list[bytes]:
+    """The bytes that each id stands for; special tokens stand for their names."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    code = _printable_bytes()
+    found = {i: bytes(code[c] for c in token) for token, i in content["model"]["vocab"].items() if all(c in code for c in token)}
+    found |= {t["id"]: t["content"].encode() for t in content["added_tokens"]}
+    return [found.get(i, b"") for i in range(max(found) + 1)]
+
+
+def texts_of(path: str, ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The texts whose ids stand in a row; ``lengths`` are their numbers of ids."""
+    pieces = [_pieces(path)[i] for i in ids.tolist()]
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    starts = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(lengths))]
+    return pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(starts), pa.py_buffer(b"".join(pieces)))
+
+
 class Encoder:
     """Encodes texts as little-endian 32-bit ids."""
 
