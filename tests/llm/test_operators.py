@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.conftest import data_dir
+from tracklane import session
 from tracklane.llm import (
     attention_model,
     binary_packing,
@@ -175,6 +176,7 @@ def test_phrases_are_found_and_cut_out(docs, none, monkeypatch):
                         hit |= set(range(i, i + size))
                         found |= windows[window]
             assert (r.found.n_words, r.found.n_hit, r.found["items"]) == (len(words), len(hit), sorted(found))
+    assert phrase_index.find_phrases(docs, benchmark).columns.count("found") == 1  # docs has a column of that name
     cleaned = phrase_index.remove_benchmark(docs, benchmark)
     assert cleaned.columns == docs.columns
     assert not any(passage in (r.text or "") for r in cleaned.collect())
@@ -206,6 +208,11 @@ def test_packing_keeps_every_token(docs, none):
         for key, start, a, b in zip(r.doc_ids, r.starts, r.cumulative_lengths, r.cumulative_lengths[1:]):
             back[key][start] = r.ids[a:b]
     assert all([i for start in sorted(back[k]) for i in back[k][start]] == ids[k] for k in ids)
+    rows = storage.store(binary_packing.pack_rows(docs, path), "packed-rows")
+    matrix = binary_packing.write_matrix(rows, session.scratch_dir(docs.sparkSession, "matrix")).orderBy("doc_ids", "pieces").toArrow()
+    assert binary_packing.matrix_of(matrix["ids"]).tolist() == [r.ids for r in rows.orderBy("doc_ids", "pieces").collect()]
+    assert matrix["cumulative_lengths"].to_pylist() == [r.cumulative_lengths for r in rows.orderBy("doc_ids", "pieces").collect()]
+    assert binary_packing.write_matrix(rows.limit(0), session.scratch_dir(docs.sparkSession, "matrix")).count() == 0
     assert pattern_packing.pack(none, path).count() == binary_packing.pack_rows(none, path).count() == 0
 
 

@@ -12,7 +12,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
+from tracklane import session
 from tracklane.llm import storage, tokens
 from tracklane.llm.pattern_packing import cuts
 
@@ -127,6 +130,31 @@ def pack_rows(docs: DataFrame, vocabulary: str, key: str = "doc_id", capacity: i
     return docs.select(docs[key].cast("long"), "text").mapInArrow(run, SCHEMA)
 
 
+@F.arrow_udf(BinaryType())
+def _as_bytes(rows: pa.Array) -> pa.Array:
+    widths = rows.value_lengths().to_numpy(zero_copy_only=False)
+    places = np.append(0, np.cumsum(widths * 4)).astype(np.int32)
+    return pa.Array.from_buffers(
+        pa.binary(), len(rows), [None, pa.py_buffer(places), pa.py_buffer(rows.flatten().to_numpy().astype("<u4").tobytes())]
+    )
+
+
+def write_matrix(rows: DataFrame, path: str) -> DataFrame:
+    """Store packed rows at ``path`` with their ids as fixed-width binary, and return the stored table.
+
+    Each row's ``ids`` become little-endian unsigned 32-bit numbers, equally
+    many in all rows, so the joined bytes of any rows are a matrix that a
+    trainer can map into memory (see :func:`matrix_of`).  Segment lengths and
+    position resets stay beside them.  An existing ``path`` is an error.
+    """
+    return session.write_read_back(rows.withColumn("ids", _as_bytes("ids")), path)
+
+
+def matrix_of(ids: pa.ChunkedArray | pa.Array, capacity: int = ROW_LENGTH) -> np.ndarray:
+    """The id matrix of a column that :func:`write_matrix` stored, one row each."""
+    return np.frombuffer(b"".join(ids.to_pylist()), "<u4").reshape(-1, capacity)
+
+
 def packed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token ids in rows of 2048."""
     return pack_rows(storage.read(spark, folder, "documents"), tokens.vocabulary_path())

@@ -220,10 +220,11 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Phrases are the windows of ten words of every benchmark item; an item of
     fewer words is one phrase, one without words none.  Benchmark tables over
     BLOCK_BYTES are searched block by block, each against all documents, and
-    the spans of the blocks are merged.  Missing texts have no words.
+    the spans of the blocks are merged.  Missing texts have no words.  A
+    column of ``docs`` that is itself named ``found`` is replaced.
     """
     blocks = storage.text_bytes(benchmark) // BLOCK_BYTES + 1
-    out = docs
+    out = docs.drop("found")
     for block in range(blocks):
         part = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         table = part.select(F.col("item_id").cast("string").alias("id"), "text").orderBy("id", "text").toArrow()
