@@ -86,8 +86,9 @@ def sla_breach_outcomes(spark: SparkSession, folder: str, block_micros: int = HO
         DEADLINE,
         F.lit(0).alias("_src"),
     )
+    # The lookup reads its input several times: clean the events only once.
     scanned = scan.carry_last(
-        events.unionByName(stored),
+        common.materialize(events.unionByName(stored), "known_deadlines"),
         key=KEY,
         order=[EVENT_TIME, "_src", LANDED_AT, LINE_NO],
         value=DEADLINE,
