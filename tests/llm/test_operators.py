@@ -306,7 +306,9 @@ def test_every_text_gives_windows_to_learn_from():
     lengths = np.array([2, 30, 33, 1000])
     at = attention_model.windows(np.cumsum(lengths) - lengths, lengths)
     owner = np.searchsorted(np.cumsum(lengths), at, side="right")
-    assert set(owner) == {0, 1, 2, 3} and (owner == 3).sum() == 1 + (1000 - attention_model.SPAN) // attention_model.WINDOW_EVERY
+    assert set(owner) == {0, 1, 2, 3} and (owner == 3).sum() == 1 + (1000 - 2) // attention_model.SPAN
+    learnt = set((at[:, None] + np.arange(1, attention_model.SPAN + 1)).ravel().tolist())
+    assert learnt >= set(range(sum(lengths))) - set((np.cumsum(lengths) - lengths).tolist())
 
 
 def test_learning_lowers_the_loss():

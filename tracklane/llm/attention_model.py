@@ -19,8 +19,6 @@ SLOTS = 1500
 PRIOR = 5.0
 NEIGHBOURS = 64
 BATCH = 192
-# of a long text, one window of training in so many ids; every text gives one at least
-WINDOW_EVERY = 128
 
 
 @dataclass
@@ -167,10 +165,10 @@ def warm_up(model: Model, ids: np.ndarray, steps: int = 500) -> Model:
 
 
 def windows(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Where the windows of training begin: at the start of every text and after each WINDOW_EVERY ids."""
-    n = 1 + np.maximum(lengths - SPAN, 0) // WINDOW_EVERY
+    """Where the windows of training begin: one behind the other, so that every id of a text is learnt after those before it."""
+    n = 1 + np.maximum(lengths - 2, 0) // SPAN
     number = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    return np.repeat(starts, n) + number * WINDOW_EVERY
+    return np.repeat(starts, n) + number * SPAN
 
 
 def pairs(ids: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
