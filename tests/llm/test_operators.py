@@ -322,6 +322,15 @@ def test_learning_lowers_the_loss():
     assert loss(attention_model.warm_up(model, stream, 200)) < 0.95 * loss(model)
 
 
+def test_every_run_of_words_is_dealt():
+    """Made-up pages: all runs of both leave the slice, each with its page."""
+    words = [" ".join(f"w{k}" for k in range(n)) for n in (40, 60)]
+    pages = pa.RecordBatch.from_pydict({"host": [1, 1], "page": [7, 9], "blocks": [page_text._squeeze(w) for w in words]})
+    found = pa.Table.from_batches(page_text._deal(5)(iter([pages]))).to_pandas()
+    places = np.concatenate([np.frombuffer(x, np.uint8) for x in found["places"]])
+    assert np.bincount(places).tolist() == [40 - page_text.RUN_WORDS + 1, 60 - page_text.RUN_WORDS + 1]
+
+
 def test_page_text_keeps_the_article(spark):
     storage.ship(spark)
     # made-up pages

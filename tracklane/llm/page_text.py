@@ -1,15 +1,15 @@
 """Main text of web pages, without what their site repeats around it.
 
 Pages are laid end to end as numbered words, and a suffix array names the runs
-of RUN_WORDS words.  A fixed part of all runs, chosen by their names, is dealt
-by hash, so each is counted over the whole site, however large.  The article is
+of RUN_WORDS words.  All runs are dealt by hash, so each is counted over the
+whole site, however large.  The article is
 the stretch from the first to the last block that is the page's own: what the
 site repeats before and behind it goes, while a repeated passage inside it is a
 quotation and stays.  The page's own structure is the second opinion: menus,
 forms, adverts and the like go even if they are unique, and a marked article
 bounds the stretch.
 
-Only the chosen runs and the answers to them are moved before the pages meet
+Only the runs and the answers to them are moved before the pages meet
 their answers; pages are parsed again for that instead of being stored.
 """
 
@@ -30,8 +30,6 @@ RUN_WORDS = 8
 MIN_PAGES = 3
 REPEATED = 0.6
 SLICE_PAGES = 256
-# one run in this many is counted, besides the first and last one of every block
-ONE_IN = 4
 
 
 class Runs(NamedTuple):
@@ -66,13 +64,13 @@ def site_runs(streams: list[list[str]], hosts: np.ndarray, run: int = RUN_WORDS)
     return Runs(text_hash.mix(names), page[one], starts, which, first)
 
 
-def repeated_shares(runs: Runs, chosen: np.ndarray, repeated: np.ndarray, run: int = RUN_WORDS) -> np.ndarray:
-    """For every block, the share of its counted runs that the site repeats; of a block
+def repeated_shares(runs: Runs, repeated: np.ndarray, run: int = RUN_WORDS) -> np.ndarray:
+    """For every block, the share of its runs that the site repeats; of a block
     shorter than a run, the share of its words that repeated runs cover."""
     first, n = runs.first, int(runs.first[-1])
     hit = repeated[runs.which]
     block = np.searchsorted(first, runs.starts, side="right") - 1
-    whole = np.isin(runs.which, chosen) & (runs.starts + run <= first[np.minimum(block + 1, len(first) - 1)])
+    whole = runs.starts + run <= first[np.minimum(block + 1, len(first) - 1)]
     total = np.bincount(block[whole], minlength=len(first) - 1)
     hits = np.bincount(block[whole & hit], minlength=len(first) - 1)
     starts = runs.starts[hit]
@@ -82,14 +80,6 @@ def repeated_shares(runs: Runs, chosen: np.ndarray, repeated: np.ndarray, run: i
     return np.where(total > 0, hits / np.maximum(total, 1), words)
 
 
-def counted(runs: Runs, run: int = RUN_WORDS) -> np.ndarray:
-    """Which runs are counted: the same ones wherever a passage stands, and those at the edges of blocks."""
-    chosen = runs.names % np.uint64(ONE_IN) == 0
-    edge = np.isin(runs.starts, np.concatenate([runs.first[:-1], runs.first[1:] - run]))
-    chosen[runs.which[edge]] = True
-    return np.flatnonzero(chosen)
-
-
 def article(marked: list[int], containers: list[int], shares: list[float]) -> list[int]:
     """The blocks of the article: for each block of a page, whether the page marks it as article, its
     container, and the share of it that the site repeats.
@@ -115,6 +105,17 @@ def _unsqueeze(data: bytes) -> str:
     return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True).decode()
 
 
+def _pack(steps: np.ndarray) -> bytes:
+    """32-bit numbers, most of them small: equal bytes of all numbers stand together and pack well."""
+    data = steps.view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each page's blocks but the marked surroundings, as lines, whether each is in a marked article, and its container."""
     for batch in batches:
@@ -144,17 +145,23 @@ def _codes(names: np.ndarray, parts: int) -> np.ndarray:
 
 
 def _deal(parts: int):
-    """Deal the counted runs by hash, each with its page; equal pages count as one."""
+    """Deal the runs by hash, each with its page; equal pages count as one.
+
+    A part's runs are sorted and stored by their distances, and pages by their place in the slice.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pages, _, runs in _slices(batches):
-            chosen = counted(runs)
-            names, page = runs.names[chosen], pages.column("page").to_numpy()[runs.page[chosen]]
-            order, cuts = corpus_counts.by_part(names, parts)
-            names, page = (names[order] // np.uint64(parts)).astype(np.uint32), page[order].astype(np.uint32)
+            part, names = runs.names % np.uint64(parts), (runs.names // np.uint64(parts)).astype(np.uint32)
+            order = np.lexsort((names, part))
+            cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+            names, page = names[order], runs.page[order].astype(np.uint8)
             used = np.flatnonzero(np.diff(cuts))
-            cut = lambda x: pa.array([x[cuts[p] : cuts[p + 1]].tobytes() for p in used], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), cut(names), cut(page)], names=["part", "names", "pages"])
+            steps = [_pack(np.diff(names[cuts[p] : cuts[p + 1]], prepend=np.uint32(0))) for p in used]
+            places = [page[cuts[p] : cuts[p + 1]].tobytes() for p in used]
+            table = pages.column("page").to_numpy().astype(np.uint32).tobytes()
+            columns = [pa.array(used, pa.int32()), pa.array(steps, pa.binary()), pa.array(places, pa.binary()), pa.array([table] * len(used), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["part", "names", "places", "pages"])
 
     return run
 
@@ -162,8 +169,8 @@ def _deal(parts: int):
 def _find_repeated(parts: int):
     def run(part: pd.DataFrame) -> pd.DataFrame:
         """The runs of one part that stand on MIN_PAGES distinct pages of their host, for each of these pages."""
-        names = np.concatenate([np.frombuffer(x, np.uint32) for x in part["names"]]).astype(np.uint64)
-        pages = np.concatenate([np.frombuffer(x, np.uint32) for x in part["pages"]])
+        names = np.concatenate([np.cumsum(_unpack(x), dtype=np.uint32) for x in part["names"]]).astype(np.uint64)
+        pages = np.concatenate([np.frombuffer(x, np.uint32)[np.frombuffer(k, np.uint8)] for x, k in zip(part["pages"], part["places"])])
         pairs = np.unique(names << np.uint64(32) | pages)
         names, pages = pairs >> np.uint64(32), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
         _, which, count = np.unique(names, return_inverse=True, return_counts=True)
@@ -180,10 +187,8 @@ def _choose(parts: int):
         for pages, streams, runs in _slices(batches):
             answers = [np.frombuffer(b"".join(x or []), np.uint64) for x in pages.column("answers").to_pylist()]
             # a run that the site repeats is repeated on every page
-            codes, repeated = _codes(runs.names, parts), np.zeros(len(runs.names), bool)
-            chosen = counted(runs)
-            repeated[chosen] = np.isin(codes[chosen], np.concatenate(answers))
-            shares, kept = iter(repeated_shares(runs, chosen, repeated).tolist()), []
+            repeated = np.isin(_codes(runs.names, parts), np.concatenate(answers))
+            shares, kept = iter(repeated_shares(runs, repeated).tolist()), []
             for page, places, containers in zip(streams, pages.column("places").to_pylist(), pages.column("containers").to_pylist()):
                 chosen_blocks = article(list(places), np.frombuffer(containers, np.int32).tolist(), [next(shares) for _ in page])
                 kept.append("\n".join(page[k] for k in chosen_blocks))
@@ -203,7 +208,7 @@ def extract(pages: DataFrame) -> DataFrame:
     rows = rows.withColumn("page", F.xxhash64("host", "html").bitwiseAND(F.lit(0xFFFFFFFF)))
     parsed = rows.mapInArrow(_parse, "page_id long, url string, host long, page long, blocks binary, places binary, containers binary")
     parts = corpus_counts.parts_for(storage.text_bytes(rows, "html"))
-    dealt = parsed.mapInArrow(_deal(parts), "part int, names binary, pages binary")
+    dealt = parsed.mapInArrow(_deal(parts), "part int, names binary, places binary, pages binary")
     found = dealt.groupBy("part").applyInPandas(_find_repeated(parts), "page long, codes binary")
     answers = storage.store(found.groupBy("page").agg(F.collect_list("codes").alias("answers")), "repeated-runs")
     return parsed.join(answers, "page", "left").mapInArrow(_choose(parts), "page_id long, url string, text string")
