@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from tracklane.operators import scan
 from tracklane.operators.scan import carry_last, prior_extreme
 
 
@@ -27,6 +28,18 @@ def test_prior_extreme_forward_and_reverse(spark):
         assert rev[(k, t)] == (min(after) if after else None)
 
 
+def test_prior_extreme_splits_only_crowded_keys(spark, monkeypatch):
+    """The same values whether no key, one key or every key is split into blocks."""
+    rng = random.Random(5)
+    rows = [(k, t, rng.randint(0, 50)) for k, n in (("busy", 90), ("calm", 9)) for t in rng.sample(range(200), n)]
+    df = spark.createDataFrame(rows, "k string, t long, v long")
+    for crowded in (1_000, 50, 1):
+        monkeypatch.setattr(scan, "CROWDED", crowded)
+        got = prior_extreme(df, "k", "t", "v", F.floor(F.col("t") / F.lit(17)), "p")
+        for r in got.collect():
+            assert r["p"] == max((v for k, t, v in rows if k == r["k"] and t < r["t"]), default=None)
+
+
 def test_carry_last_as_of_lookup(spark):
     rng = random.Random(11)
     sources = [(k, t, 0, f"{k}{t}") for k in ("a", "b") for t in rng.sample(range(0, 300), 15)]
