@@ -109,7 +109,7 @@ def expire_state_history(
     if keep_from is None:
         keep_from = common.latest_landing(spark, folder) - 7 * state_ops.DAY_MICROS
     history = retention.whole_history(
-        common.changes(spark, folder, changes_path=changes_path), common.initial_state(spark, folder)
+        common.changes(spark, folder, changes_path=changes_path, by_batch=False), common.initial_state(spark, folder)
     )
     path = dst or session.scratch_dir(spark, "state_history")
     stored = session.write_read_back(
@@ -168,7 +168,8 @@ def breach_warnings(
     """Every deadline missed since ``start``, with the time the always-on
     monitor first warned of it and the time a nightly run would have."""
     initial = common.initial_state(spark, folder)
-    versions = sla_ops.state_versions(common.changes(spark, folder, changes_path=changes_path), initial)
+    changed = common.changes(spark, folder, changes_path=changes_path)
+    versions = sla_ops.state_versions(changed, initial)
     rows = common.clean_log(spark, folder).select(KEY, "status", EVENT_TIME)
     delivered = rows.unionByName(initial.select(KEY, "status", EVENT_TIME)).filter(F.col("status") == "DELIVERED")
     begins = int(start.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
