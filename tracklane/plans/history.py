@@ -155,7 +155,7 @@ def sla_backtest_hourly(
     the span against the state known at that hour."""
     return sla_ops.sla_backtest(
         spark,
-        common.changes(spark, folder, changes_path=changes_path),
+        common.changes(spark, folder, changes_path=changes_path, by_batch=False),
         common.initial_state(spark, folder),
         start,
         hours,
