@@ -53,3 +53,16 @@ def test_lookup_pushes_the_key_into_the_scan(spark):
 def test_no_pairing_joins(spark, job):
     plan = _plan(job(spark, data_dir("sf0.001")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize(
+    "job", [history.expire_state_history, history.breach_warnings, history.sla_backtest_hourly]
+)
+def test_changes_read_once_are_stored_as_computed(spark, monkeypatch, job):
+    """No shuffle deals them out to one partition per batch first."""
+    stored, materialize = {}, common.materialize
+    monkeypatch.setattr(
+        common, "materialize", lambda df, name, by=None: stored.update({name: by}) or materialize(df, name, by)
+    )
+    job(spark, data_dir("sf0.001"))
+    assert stored["changes"] is None

@@ -168,7 +168,7 @@ def breach_warnings(
     """Every deadline missed since ``start``, with the time the always-on
     monitor first warned of it and the time a nightly run would have."""
     initial = common.initial_state(spark, folder)
-    changed = common.changes(spark, folder, changes_path=changes_path)
+    changed = common.changes(spark, folder, changes_path=changes_path, by_batch=False)
     versions = sla_ops.state_versions(changed, initial)
     rows = common.clean_log(spark, folder).select(KEY, "status", EVENT_TIME)
     delivered = rows.unionByName(initial.select(KEY, "status", EVENT_TIME)).filter(F.col("status") == "DELIVERED")
