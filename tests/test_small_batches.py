@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tracklane import session
+from tracklane.operators import state
 from tracklane.streaming import scorecard_stream
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -33,6 +34,15 @@ def _clean(spark):
     )
 
 
+def test_cached_offers_of_a_small_batch_take_few_tasks(spark, many_partitions):
+    offers = state.file_offers(_clean(spark)).persist()
+    try:
+        assert offers.count() == 10
+        assert offers.rdd.getNumPartitions() < 64
+    finally:
+        offers.unpersist()
+
+
 def test_scorecard_stream_keeps_few_state_stores(spark, many_partitions):
     root = session.scratch_dir(spark, "small_batches")
     _clean(spark).write.parquet(f"{root}/clean")
