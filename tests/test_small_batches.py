@@ -1,4 +1,4 @@
-"""Small micro-batches must not run one task per shuffle partition of a large job."""
+"""Small micro-batches must not pay for what only a large job needs: many tasks, or code compiled anew."""
 
 import os
 from datetime import datetime
@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tracklane import session
+from tracklane.operators.clean import clean_events
 from tracklane.streaming import scorecard_stream
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -43,3 +44,20 @@ def test_scorecard_stream_keeps_few_state_stores(spark, many_partitions):
     stores = [n for n in os.listdir(f"{root}/checkpoint/state/0".removeprefix("file:")) if n.isdigit()]
     assert 0 < len(stores) <= 8
     assert spark.conf.get(PARTITIONS) == "64"
+
+
+def test_generated_code_does_not_change_with_the_clock(spark):
+    """Two micro-batches are cleaned at different times by the same code, so it is compiled once."""
+    raw = spark.range(1).selectExpr(
+        "string(id) event_id", "string(id) shipment_id", "'created' status", "string(id) event_timestamp", "string(id) estimated_delivery_ts"
+    )
+    path = session.scratch_dir(spark, "clock")
+    raw.write.parquet(path)
+    raw = spark.read.parquet(path)
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+
+    def code():
+        return clean_events(raw)._jdf.queryExecution().explainString(mode).split("Generated code:")[1]
+
+    first = code()
+    assert "processNext" in first and code() == first
