@@ -61,3 +61,16 @@ def test_generated_code_does_not_change_with_the_clock(spark):
 
     first = code()
     assert "processNext" in first and code() == first
+
+
+def test_files_of_a_batch_are_listed_by_few_tasks(spark):
+    root = session.scratch_dir(spark, "listing")
+    spark.range(80).repartition(80).write.parquet(root)
+    session.prepare(spark)
+    files = spark.read.parquet(root).inputFiles()
+    spark.sparkContext.setJobGroup("listing", "list the files one by one")
+    spark.read.schema("id long").parquet(*files)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    assert len(files) > 32 and stages and all(s.numTasks <= 32 for s in stages)

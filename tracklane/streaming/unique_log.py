@@ -69,17 +69,16 @@ def append_batch(spark: SparkSession, log_dir: str, clean: DataFrame, batch_id:
     in which their files landed: the first copy to arrive is the one kept.
     """
     log_dir = log_dir.rstrip("/")
-    copies = first_copies(clean).withColumn(DAY, F.to_date(EVENT_TIME)).persist()
-    try:
-        days = [str(r[0]) for r in copies.select(DAY).distinct().collect()]  # one value per calendar day
-        if not days:
-            return
-        known = _known(spark, log_dir, days, batch_id)
-        fresh = copies if known is None else copies.join(known, EVENT_KEY, "left_anti")
-        writer = fresh.withColumn(BATCH, F.lit(batch_id).cast("bigint")).hint("rebalance", F.col(DAY)).write
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY, BATCH).parquet(log_dir)
-    finally:
-        copies.unpersist()
+    # Read from the events themselves: that takes only their times, where keeping whole rows for it costs more.
+    day = F.to_date(EVENT_TIME).alias(DAY)
+    days = [str(r[0]) for r in clean.select(day).distinct().collect()]  # one value per calendar day
+    if not days:
+        return
+    copies = first_copies(clean).select("*", day)
+    known = _known(spark, log_dir, days, batch_id)
+    fresh = copies if known is None else copies.join(known, EVENT_KEY, "left_anti")
+    writer = fresh.hint("rebalance", F.col(DAY)).withColumn(BATCH, F.lit(batch_id).cast("bigint")).write
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY, BATCH).parquet(log_dir)
 
 
 def run_unique_log(
